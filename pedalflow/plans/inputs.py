@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.operators import marts, staging, star
+from pedalflow.operators import dashboard, marts, staging, star
 from pedalflow.sources import raw
 
 
@@ -68,3 +68,45 @@ class Inputs:
     @cached_property
     def valid(self) -> DataFrame:
         return marts.valid_trips(self.fact)
+
+    # --- analytics tables, as inputs of the dashboard metrics ---------------
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return marts.daily_summaries(self.valid)
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return marts.hourly_counts(self.valid)
+
+    @cached_property
+    def top(self) -> DataFrame:
+        return marts.top_stations(self.valid, self.dim_stations)
+
+    @cached_property
+    def gap(self) -> DataFrame:
+        return marts.station_demand_supply_gap(self.valid, self.dim_stations)
+
+    @cached_property
+    def routes(self) -> DataFrame:
+        return marts.route_popularity(self.fact)
+
+    @cached_property
+    def static(self) -> DataFrame:
+        return marts.station_static(self.dim_stations)
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        return dashboard.recent_months(self.routes)
+
+    @cached_property
+    def buckets(self) -> DataFrame:
+        return dashboard.duration_buckets(self.hourly)
+
+    @cached_property
+    def flow(self) -> DataFrame:
+        return dashboard.hourly_net_flow(self.recent)
+
+    @cached_property
+    def utilization(self) -> DataFrame:
+        return dashboard.station_utilization(self.flow, self.static)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.operators import marts, staging, star
+from pedalflow.operators import dashboard, explore, flows, marts, staging, star
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources.tables import overwrite_table, table_path, warehouse_root
 
@@ -106,3 +106,175 @@ def station_demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station dimension copied into the analytics layer (replaced whole)."""
     return _stored(spark, data_dir, "station_static", marts.station_static(Inputs(spark, data_dir).dim_stations))
+
+
+# --- dashboard metrics --------------------------------------------------------
+
+
+def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.station_totals(Inputs(spark, data_dir).top)
+
+
+def prior_year_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.prior_year_supply(Inputs(spark, data_dir).gap)
+
+
+def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.yearly_summary(Inputs(spark, data_dir).daily)
+
+
+def latest_full_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.latest_full_year(Inputs(spark, data_dir).daily)
+
+
+def trend_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.trend_kpis(Inputs(spark, data_dir).daily)
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.monthly_trend(Inputs(spark, data_dir).daily)
+
+
+def quarter_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.quarter_hour_profile(Inputs(spark, data_dir).hourly)
+
+
+def capacity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.capacity_kpis(Inputs(spark, data_dir).static)
+
+
+def busiest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return dashboard.busiest_station(inp.static, inp.top)
+
+
+def area_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.area_kpis(Inputs(spark, data_dir).top)
+
+
+def top_stations_by_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return dashboard.top_stations_by_daily_traffic(inp.top, inp.daily)
+
+
+def top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_areas(Inputs(spark, data_dir).top)
+
+
+def top_stations_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_stations_per_area(Inputs(spark, data_dir).top)
+
+
+def top_areas_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_areas_centroid(Inputs(spark, data_dir).top)
+
+
+def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.route_matrix(Inputs(spark, data_dir).routes)
+
+
+def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).recent
+
+
+def least_used_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return dashboard.least_used_stations(inp.recent, inp.static)
+
+
+def duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).buckets
+
+
+def duration_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.duration_kpis(Inputs(spark, data_dir).buckets)
+
+
+def top_duration_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_duration_year(Inputs(spark, data_dir).buckets)
+
+
+def duration_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.duration_band_share(Inputs(spark, data_dir).buckets)
+
+
+def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.duration_distribution(Inputs(spark, data_dir).buckets)
+
+
+def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.duration_by_hour(Inputs(spark, data_dir).buckets)
+
+
+def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).flow
+
+
+def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).utilization
+
+
+def top_imbalanced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_imbalanced_stations(Inputs(spark, data_dir).utilization)
+
+
+def top_utilized_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_utilized_stations(Inputs(spark, data_dir).utilization)
+
+
+def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return dashboard.available_periods(inp.buckets, inp.routes)
+
+
+# --- exploratory views ----------------------------------------------------------
+
+
+def latest_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.latest_trip_dates(Inputs(spark, data_dir).fact)
+
+
+def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.enriched_trips(Inputs(spark, data_dir).fact)
+
+
+def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.trips_by_hour(explore.enriched_trips(Inputs(spark, data_dir).fact))
+
+
+def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.trips_by_weekday(explore.enriched_trips(Inputs(spark, data_dir).fact))
+
+
+def trips_by_station_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.trips_by_station_hour(explore.enriched_trips(Inputs(spark, data_dir).fact))
+
+
+# --- further reports --------------------------------------------------------------
+
+
+def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.area_flow_matrix(Inputs(spark, data_dir).valid)
+
+
+def top_routes_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return flows.top_routes_by_weekday(inp.valid, inp.dim_stations)
+
+
+def route_map_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return flows.route_map_segments(inp.recent, inp.dim_stations)
+
+
+def bike_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bike dimension, written as a table."""
+    return _stored(spark, data_dir, "bike_dimension", flows.bike_dimension(Inputs(spark, data_dir).fact))
+
+
+def approx_monthly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.approx_monthly_bikes(Inputs(spark, data_dir).valid)
+
+
+def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.approx_duration_percentiles(Inputs(spark, data_dir).valid)
