@@ -4,7 +4,8 @@ Each report that can be stated in plain SQL has a ``sql/<report>.sql`` file
 written in the straightforward form (the OR join, the date-dimension join,
 two scans for the date dimension, a full outer join of inflow and outflow) so
 that comparing it with the DataFrame plan checks the rewrites.  Files that
-continue the common ``WITH`` list begin with a comma.
+continue the common ``WITH`` list begin with a comma; a file marked
+``-- standalone`` is a complete query.
 
 Every query runs after ``star_prefix.sql`` (staging, star schema, valid trips)
 and ``analytics_prefix.sql`` (the analytics tables as ``a_*`` expressions,
@@ -38,6 +39,11 @@ def reference_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Complete DuckDB query text of report ``name``."""
+    """Complete DuckDB query text of report ``name``.
+
+    A file whose first line is ``-- standalone`` is complete on its own.
+    """
+    if _read(name).startswith("-- standalone"):
+        return _read(name) + "\n"
     analytics = re.sub(r"@(\w+)@", lambda m: _as_subquery(m.group(1)), _read("analytics_prefix"))
     return "\n".join([_read("star_prefix"), analytics, _read(name)]) + "\n"

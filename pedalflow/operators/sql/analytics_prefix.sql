@@ -4,6 +4,11 @@
 -- a_totals (per-name traffic), a_flow (8 o'clock net flow) and a_util.
 , a_daily AS (@daily_summaries@),
 a_hourly AS (@hourly_counts@),
+a_weekly AS (@weekly_summaries@),
+a_monthly AS (@monthly_summaries@),
+a_histogram AS (@trip_duration_histogram@),
+a_band AS (@duration_band@),
+a_return AS (@return_to_origin@),
 a_top AS (@top_stations@),
 a_gap AS (@station_demand_supply_gap@),
 a_routes AS (@route_popularity@),
