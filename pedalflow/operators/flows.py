@@ -19,10 +19,15 @@ PERCENTILE_ACCURACY = 10_000
 
 def area_flow_matrix(valid: DataFrame) -> DataFrame:
     """Valid trips per (origin area, destination area) with mean minutes; NULL areas kept."""
-    agg = valid.groupBy(
+    # Aggregate by name pair first (bounded by stations squared), then map the
+    # names to areas and add up: the text rule runs per pair, not per trip.
+    pairs = valid.groupBy("start_station_name", "end_station_name").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("duration").alias("_s"), F.count("duration").alias("_n")
+    )
+    agg = pairs.groupBy(
         second_part_area("start_station_name").alias("start_area"),
         second_part_area("end_station_name").alias("end_area"),
-    ).agg(F.count(F.lit(1)).alias("trip_count"), F.sum("duration").alias("_s"), F.count("duration").alias("_n"))
+    ).agg(F.sum("_c").alias("trip_count"), F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
     return agg.select("start_area", "end_area", "trip_count", round_ratio("_s", "60 * _n").alias("avg_duration_minutes"))
 
 

@@ -234,6 +234,8 @@ def route_popularity(fact: DataFrame, months: int = 12) -> DataFrame:
     """
     latest = fact.select(F.max("trip_start")).scalar()
     recent = valid_trips(fact).where(F.col("trip_start") >= F.add_months(latest, -months))
+    # The areas are functions of the names, so they are derived per group after
+    # the aggregation instead of per trip.
     agg = recent.groupBy(
         year_of("trip_start").alias("year"),
         month_of("trip_start").alias("month"),
@@ -241,10 +243,8 @@ def route_popularity(fact: DataFrame, months: int = 12) -> DataFrame:
         hour_of("trip_start_ts").alias("trip_hour"),
         "start_station_id",
         "start_station_name",
-        second_part_area("start_station_name").alias("start_station_area"),
         "end_station_id",
         "end_station_name",
-        second_part_area("end_station_name").alias("end_station_area"),
     ).agg(F.count(F.lit(1)).alias("trip_count"), *_duration_aggs())
     return agg.select(
         "year",
@@ -253,10 +253,10 @@ def route_popularity(fact: DataFrame, months: int = 12) -> DataFrame:
         "trip_hour",
         "start_station_id",
         "start_station_name",
-        "start_station_area",
+        second_part_area("start_station_name").alias("start_station_area"),
         "end_station_id",
         "end_station_name",
-        "end_station_area",
+        second_part_area("end_station_name").alias("end_station_area"),
         "trip_count",
         _avg_minutes().alias("avg_duration_minutes"),
     )

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.text import name_key, unicode_trim
+from pedalflow.functions.text import area_after_comma, name_key, unicode_trim
 from pedalflow.operators.joins import broadcast_if, is_small
 
 STATION_COLUMNS = [
@@ -64,20 +64,24 @@ def stage_stations(raw_stations: DataFrame) -> DataFrame:
 class StationLookups:
     """Registry-sized lookup frames used by the key repair."""
 
-    by_id: DataFrame  # station_id, station_name
-    by_name: DataFrame  # key, station_id (smallest with that key), station_name
+    by_id: DataFrame  # station_id, station_name, station_area
+    by_name: DataFrame  # key, station_id (smallest with that key), station_name, station_area
     small: bool  # both frames proven small enough to broadcast
 
 
 def station_lookups(stg_stations: DataFrame) -> StationLookups:
-    by_id = stg_stations.select("station_id", "station_name")
+    """Lookups by id and by name key; the fact's area is derived here, once per station."""
+    by_id = stg_stations.select(
+        "station_id", "station_name", area_after_comma("station_name").alias("station_area")
+    )
     by_name = (
-        stg_stations.where(F.col("station_name").isNotNull())
-        .groupBy(name_key("station_name").alias("key"))
+        by_id.where(F.col("station_name").isNotNull())
+        .groupBy(F.lower("station_name").alias("key"))
         .agg(
             F.min("station_id").alias("station_id"),
-            F.min_by("station_name", "station_id").alias("station_name"),
+            F.min_by(F.struct("station_name", "station_area"), "station_id").alias("_s"),
         )
+        .select("key", "station_id", "_s.station_name", "_s.station_area")
     )
     return StationLookups(by_id, by_name, is_small(stg_stations))
 
@@ -87,28 +91,31 @@ def _resolve_role(trips: DataFrame, lk: StationLookups, role: str) -> DataFrame:
     known = lk.by_id.select(
         F.col("station_id").alias(f"_{role}_known_id"),
         F.col("station_name").alias(f"_{role}_known_name"),
+        F.col("station_area").alias(f"_{role}_known_area"),
     )
     named = lk.by_name.select(
         F.col("key").alias(f"_{role}_key"),
         F.col("station_id").alias(f"_{role}_named_id"),
         F.col("station_name").alias(f"_{role}_named_name"),
+        F.col("station_area").alias(f"_{role}_named_area"),
     )
     t = trips.join(broadcast_if(known, lk.small), raw_id == F.col(f"_{role}_known_id"), "left")
-    t = t.join(
-        broadcast_if(named, lk.small),
-        name_key(f"{role}_station_name") == F.col(f"_{role}_key"),
-        "left",
-    )
     is_known = F.col(f"_{role}_known_id").isNotNull()
+    # Only trips whose id is not in the registry need the name key.
+    probe = F.when(~is_known, name_key(f"{role}_station_name"))
+    t = t.join(broadcast_if(named, lk.small), probe == F.col(f"_{role}_key"), "left")
     named_id = F.col(f"_{role}_named_id")
+
+    def pick(field: str) -> Column:
+        return F.when(is_known, F.col(f"_{role}_known_{field}")).otherwise(F.col(f"_{role}_named_{field}"))
+
     return t.select(
         *[c for c in trips.columns],
         is_known.alias(f"{role}_id_known"),
         F.when(is_known, raw_id).otherwise(named_id).alias(f"{role}_id_staged"),
         (~is_known & named_id.isNotNull()).alias(f"{role}_id_replaced"),
-        F.when(is_known, F.col(f"_{role}_known_name"))
-        .otherwise(F.col(f"_{role}_named_name"))
-        .alias(f"{role}_name_canonical"),
+        pick("name").alias(f"{role}_name_canonical"),
+        pick("area").alias(f"{role}_area_canonical"),
     )
 
 
@@ -116,8 +123,9 @@ def resolve_stations(raw_trips: DataFrame, stg_stations: DataFrame) -> DataFrame
     """Raw trips plus, per role, the repair outcome.
 
     Adds ``<role>_id_known`` (raw id is in the registry), ``<role>_id_staged``
-    (repaired id), ``<role>_id_replaced`` (the name supplied the id) and
-    ``<role>_name_canonical`` (registry name of the repaired id).
+    (repaired id), ``<role>_id_replaced`` (the name supplied the id),
+    ``<role>_name_canonical`` (registry name of the repaired id) and
+    ``<role>_area_canonical`` (its area, text after the first comma).
     """
     lk = station_lookups(stg_stations)
     t = raw_trips

@@ -50,7 +50,7 @@ def dim_dates(stg_trips: DataFrame) -> DataFrame:
     )
 
 
-def _fact_select(ts_start, ts_end, start_id, start_name, end_id, end_name):
+def _fact_select(ts_start, ts_end, start_id, start_name, start_area, end_id, end_name, end_area):
     return [
         "rental_id",
         F.to_date(ts_start).alias("trip_start"),
@@ -61,10 +61,10 @@ def _fact_select(ts_start, ts_end, start_id, start_name, end_id, end_name):
         "bike_id",
         start_id.alias("start_station_id"),
         start_name.alias("start_station_name"),
-        area_after_comma(start_name).alias("start_station_area"),
+        start_area.alias("start_station_area"),
         end_id.alias("end_station_id"),
         end_name.alias("end_station_name"),
-        area_after_comma(end_name).alias("end_station_area"),
+        end_area.alias("end_station_area"),
     ]
 
 
@@ -74,9 +74,17 @@ def fact_trips(stg_trips: DataFrame, dim_stations_df: DataFrame) -> DataFrame:
     Names come from the station dimension by repaired id (NULL when the id is
     NULL); the raw names are not used.  Repair flags are not carried.
     """
-    names = bounded_broadcast(dim_stations_df.select("station_id", "station_name"))
-    s = names.select(F.col("station_id").alias("_s_id"), F.col("station_name").alias("_s_name"))
-    e = names.select(F.col("station_id").alias("_e_id"), F.col("station_name").alias("_e_name"))
+    names = bounded_broadcast(
+        dim_stations_df.select(
+            "station_id", "station_name", area_after_comma("station_name").alias("station_area")
+        )
+    )
+    s = names.select(
+        F.col("station_id").alias("_s_id"), F.col("station_name").alias("_s_name"), F.col("station_area").alias("_s_area")
+    )
+    e = names.select(
+        F.col("station_id").alias("_e_id"), F.col("station_name").alias("_e_name"), F.col("station_area").alias("_e_area")
+    )
     t = stg_trips.join(s, F.col("start_station_id") == F.col("_s_id"), "left")
     t = t.join(e, F.col("end_station_id") == F.col("_e_id"), "left")
     return t.select(
@@ -85,8 +93,10 @@ def fact_trips(stg_trips: DataFrame, dim_stations_df: DataFrame) -> DataFrame:
             F.col("end_date"),
             F.col("start_station_id"),
             F.col("_s_name"),
+            F.col("_s_area"),
             F.col("end_station_id"),
             F.col("_e_name"),
+            F.col("_e_area"),
         )
     )
 
@@ -94,8 +104,8 @@ def fact_trips(stg_trips: DataFrame, dim_stations_df: DataFrame) -> DataFrame:
 def fact_from_resolved(resolved: DataFrame) -> DataFrame:
     """Trip fact from the output of :func:`resolve_stations`.
 
-    The repair already carries the registry name of the repaired id, so the
-    fact needs no further join.
+    The repair already carries the registry name and area of the repaired id,
+    so the fact needs no further join and no per-trip text work.
     """
     return resolved.select(
         *_fact_select(
@@ -103,8 +113,10 @@ def fact_from_resolved(resolved: DataFrame) -> DataFrame:
             F.timestamp_micros("end_date"),
             F.col("start_id_staged"),
             F.col("start_name_canonical"),
+            F.col("start_area_canonical"),
             F.col("end_id_staged"),
             F.col("end_name_canonical"),
+            F.col("end_area_canonical"),
         )
     )
 
