@@ -70,26 +70,37 @@ class Inputs:
         return marts.valid_trips(self.fact)
 
     # --- analytics tables, as inputs of the dashboard metrics ---------------
+    #
+    # A dashboard metric typically reads its analytics table several times (a
+    # scalar such as the latest year plus the rows themselves).  The table is
+    # therefore computed once and cut from its lineage with a reliable
+    # checkpoint in the cluster's checkpoint folder; the metric's reads then
+    # scan that small result instead of re-running the trip plan.
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.spark.sparkContext.getCheckpointDir():
+            return df
+        return df.checkpoint(eager=True)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return marts.daily_summaries(self.valid)
+        return self._shared(marts.daily_summaries(self.valid))
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return marts.hourly_counts(self.valid)
+        return self._shared(marts.hourly_counts(self.valid))
 
     @cached_property
     def top(self) -> DataFrame:
-        return marts.top_stations(self.valid, self.dim_stations)
+        return self._shared(marts.top_stations(self.valid, self.dim_stations))
 
     @cached_property
     def gap(self) -> DataFrame:
-        return marts.station_demand_supply_gap(self.valid, self.dim_stations)
+        return self._shared(marts.station_demand_supply_gap(self.valid, self.dim_stations))
 
     @cached_property
     def routes(self) -> DataFrame:
-        return marts.route_popularity(self.fact)
+        return self._shared(marts.route_popularity(self.fact))
 
     @cached_property
     def static(self) -> DataFrame:
@@ -97,7 +108,7 @@ class Inputs:
 
     @cached_property
     def recent(self) -> DataFrame:
-        return dashboard.recent_months(self.routes)
+        return self._shared(dashboard.recent_months(self.routes))
 
     @cached_property
     def buckets(self) -> DataFrame:
