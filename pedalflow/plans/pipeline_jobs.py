@@ -267,7 +267,7 @@ def _feed_store(spark: SparkSession, data_dir: str, consumer: str) -> feed_strea
 def _ingest(spark: SparkSession, data_dir: str) -> feed_stream.StreamStore:
     store = _feed_store(spark, data_dir, "ingest")
     stream = feed_stream.feed_stream(spark, data_dir, file_pattern=f"{raw.FEED}.parquet")
-    feed_stream.start_ingest(stream, store).awaitTermination()
+    feed_stream.drain(feed_stream.start_ingest(stream, store))
     return store
 
 
@@ -294,5 +294,5 @@ def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     store = _feed_store(spark, data_dir, "departures")
     stream = feed_stream.feed_stream(spark, data_dir, file_pattern=f"{raw.FEED}.parquet")
-    feed_stream.start_departures(stream, store).awaitTermination()
+    feed_stream.drain(feed_stream.start_departures(stream, store))
     return feed_stream.hourly_departures(spark, store, inp.stg_stations)

@@ -80,6 +80,18 @@ def _run(stream: DataFrame, lanes: dict[str, F.Column], store: StreamStore, avai
     return writer.start()
 
 
+def drain(query: StreamingQuery) -> None:
+    """Wait for a query started with ``availableNow`` to read everything, then release it.
+
+    ``stop`` after termination makes sure the query is deregistered before the
+    same checkpoint is used again.
+    """
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def start_ingest(stream: DataFrame, store: StreamStore, available_now: bool = True) -> StreamingQuery:
     """Quarantine invalid feed rows and log the valid ones, per micro-batch."""
     with_reason = stream.withColumn("reason", feed_ops.quarantine_reason())
