@@ -62,43 +62,53 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per UTC start date: count and mean, shortest and longest minutes."""
     return marts.daily_summaries(Inputs(spark, data_dir).valid)
 
 
 def weekly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per calendar year and Sunday-based week: count, mean and shortest minutes."""
     return marts.weekly_summaries(Inputs(spark, data_dir).valid)
 
 
 def monthly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per start year and month: count, mean and shortest minutes."""
     return marts.monthly_summaries(Inputs(spark, data_dir).valid)
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per start date and hour: count and mean minutes."""
     return marts.hourly_counts(Inputs(spark, data_dir).valid)
 
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and start month: trips started and ended and mean minutes from and to it."""
     inp = Inputs(spark, data_dir)
     return marts.top_stations(inp.valid, inp.dim_stations)
 
 
 def route_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per origin-destination pair, day and hour over the latest twelve months."""
     return marts.route_popularity(Inputs(spark, data_dir).fact)
 
 
 def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per start month, hour and whole-minute duration bin."""
     return marts.trip_duration_histogram(Inputs(spark, data_dir).valid)
 
 
 def duration_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month and duration band: trips, share of the month, mean minutes."""
     return marts.duration_band(Inputs(spark, data_dir).valid)
 
 
 def return_to_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month: trips ending where they started, all trips, percent."""
     return marts.return_to_origin(Inputs(spark, data_dir).valid)
 
 
 def station_demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and start month: departures, arrivals, net inflow and net per dock."""
     inp = Inputs(spark, data_dir)
     return marts.station_demand_supply_gap(inp.valid, inp.dim_stations)
 
@@ -112,117 +122,145 @@ def station_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time departures and arrivals per station name."""
     return dashboard.station_totals(Inputs(spark, data_dir).top)
 
 
 def prior_year_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand-supply rows of the year before the latest year."""
     return dashboard.prior_year_supply(Inputs(spark, data_dir).gap)
 
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: total valid trips and the mean of the daily mean minutes."""
     return dashboard.yearly_summary(Inputs(spark, data_dir).daily)
 
 
 def latest_full_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest year with trips in every month, else the earliest year."""
     return dashboard.latest_full_year(Inputs(spark, data_dir).daily)
 
 
 def trend_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of ridership headlines: yearly means, latest full year versus the year before, peaks."""
     return dashboard.trend_kpis(Inputs(spark, data_dir).daily)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trip totals of the last five years with each year's monthly mean."""
     return dashboard.monthly_trend(Inputs(spark, data_dir).daily)
 
 
 def quarter_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trips per hourly bucket for each quarter and hour of day (96 rows)."""
     return dashboard.quarter_hour_profile(Inputs(spark, data_dir).hourly)
 
 
 def capacity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct station names, total and mean docks of stations with docks."""
     return dashboard.capacity_kpis(Inputs(spark, data_dir).static)
 
 
 def busiest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station with docks with the highest average daily traffic."""
     inp = Inputs(spark, data_dir)
     return dashboard.busiest_station(inp.static, inp.top)
 
 
 def area_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest area, its share of all area traffic, and station and area counts."""
     return dashboard.area_kpis(Inputs(spark, data_dir).top)
 
 
 def top_stations_by_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten station names by all-time traffic per calendar day."""
     inp = Inputs(spark, data_dir)
     return dashboard.top_stations_by_daily_traffic(inp.top, inp.daily)
 
 
 def top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest areas, lettered by rank."""
     return dashboard.top_areas(Inputs(spark, data_dir).top)
 
 
 def top_stations_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each top area, the five busiest station-months with a map marker weight."""
     return dashboard.top_stations_per_area(Inputs(spark, data_dir).top)
 
 
 def top_areas_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean position of the busiest station-months of the top areas."""
     return dashboard.top_areas_centroid(Inputs(spark, data_dir).top)
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination counts at 8 o'clock among the top origins and destinations, zero-filled."""
     return dashboard.route_matrix(Inputs(spark, data_dir).routes)
 
 
 def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route rows of the last twelve year-months present."""
     return Inputs(spark, data_dir).recent
 
 
 def least_used_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stations with docks with the least recent traffic."""
     inp = Inputs(spark, data_dir)
     return dashboard.least_used_stations(inp.recent, inp.static)
 
 
 def duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly buckets with a mean trip length above zero and at most an hour."""
     return Inputs(spark, data_dir).buckets
 
 
 def duration_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of bucket duration headlines: shares around 30 minutes and medians."""
     return dashboard.duration_kpis(Inputs(spark, data_dir).buckets)
 
 
 def top_duration_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year whose hourly buckets have the longest mean trip."""
     return dashboard.top_duration_year(Inputs(spark, data_dir).buckets)
 
 
 def duration_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hourly buckets in six right-closed duration bands."""
     return dashboard.duration_band_share(Inputs(spark, data_dir).buckets)
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, quartiles, extremes and mean of the bucket mean durations."""
     return dashboard.duration_distribution(Inputs(spark, data_dir).buckets)
 
 
 def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the bucket mean durations per hour of day."""
     return dashboard.duration_by_hour(Inputs(spark, data_dir).buckets)
 
 
 def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station name and day at 8 o'clock: arrivals, departures and net flow."""
     return Inputs(spark, data_dir).flow
 
 
 def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station with docks: mean hourly inflow, outflow and net, and each per dock."""
     return Inputs(spark, data_dir).utilization
 
 
 def top_imbalanced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stations with the largest absolute net utilisation per dock."""
     return dashboard.top_imbalanced_stations(Inputs(spark, data_dir).utilization)
 
 
 def top_utilized_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stations with the highest total utilisation per dock."""
     return dashboard.top_utilized_stations(Inputs(spark, data_dir).utilization)
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selectable years and year-months of the dashboard."""
     inp = Inputs(spark, data_dir)
     return dashboard.available_periods(inp.buckets, inp.routes)
 
@@ -231,22 +269,27 @@ def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts of the latest ten start dates, as a freshness check."""
     return explore.latest_trip_dates(Inputs(spark, data_dir).fact)
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a plausible start, with start station name, hour and Monday-based weekday."""
     return explore.enriched_trips(Inputs(spark, data_dir).fact)
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible trips per hour of day."""
     return explore.trips_by_hour(explore.enriched_trips(Inputs(spark, data_dir).fact))
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible trips per Monday-based weekday."""
     return explore.trips_by_weekday(explore.enriched_trips(Inputs(spark, data_dir).fact))
 
 
 def trips_by_station_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible trips per start station name and hour of day."""
     return explore.trips_by_station_hour(explore.enriched_trips(Inputs(spark, data_dir).fact))
 
 
@@ -254,15 +297,18 @@ def trips_by_station_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips and mean minutes per origin area and destination area."""
     return flows.area_flow_matrix(Inputs(spark, data_dir).valid)
 
 
 def top_routes_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each weekday, the ten most travelled station pairs."""
     inp = Inputs(spark, data_dir)
     return flows.top_routes_by_weekday(inp.valid, inp.dim_stations)
 
 
 def route_map_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty busiest recent station pairs with both ends' coordinates."""
     inp = Inputs(spark, data_dir)
     return flows.route_map_segments(inp.recent, inp.dim_stations)
 
@@ -273,8 +319,10 @@ def bike_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month: trips and sketched distinct bikes and start stations."""
     return flows.approx_monthly_bikes(Inputs(spark, data_dir).valid)
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month: trips and sketched duration percentiles."""
     return flows.approx_duration_percentiles(Inputs(spark, data_dir).valid)

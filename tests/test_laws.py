@@ -1,5 +1,7 @@
 """Invariants that must hold on the given tables, including the odd copy."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,6 @@ from pedalflow.plans.inputs import Inputs
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def inputs(request, spark, data_root):
-    import os
-
     return Inputs(spark, os.path.join(data_root, request.param))
 
 
@@ -26,7 +26,10 @@ def test_counts_of_the_summaries_add_up_to_the_valid_trips(inputs):
     started = inputs.valid.where(F.col("trip_start").isNotNull())
     n_rows = started.count()
     n_ids = started.where(F.col("rental_id").isNotNull()).count()
-    total = lambda df, c="trip_count": df.agg(F.sum(c)).first()[0]
+
+    def total(df, c="trip_count"):
+        return df.agg(F.sum(c)).first()[0]
+
     assert total(marts.weekly_summaries(inputs.valid)) == n_ids
     assert total(marts.monthly_summaries(inputs.valid)) == n_ids
     assert total(marts.hourly_counts(inputs.valid)) == n_ids
