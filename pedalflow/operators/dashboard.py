@@ -25,7 +25,7 @@ from pedalflow.functions.bands import BAND_LABELS, minutes_band_order
 from pedalflow.functions.calendar import quarter_of
 from pedalflow.functions.rounding import round_ratio_half_even
 from pedalflow.functions.text import unicode_trim
-from pedalflow.operators.joins import bounded_broadcast
+from pedalflow.operators.joins import broadcast_bounded
 
 DAYS_PER_YEAR = 365
 
@@ -42,10 +42,8 @@ def _ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 def _with_docks(df: DataFrame, static: DataFrame, name_col: str = "station_name") -> DataFrame:
     """Join stations with docks by trimmed name; a shared name yields one row per station."""
-    docks = bounded_broadcast(
-        static.where(F.col("docks_count") > 0).select(
-            unicode_trim("station_name").alias("_dock_name"), "docks_count"
-        )
+    docks = static.where(F.col("docks_count") > 0).select(
+        unicode_trim("station_name").alias("_dock_name"), "docks_count"
     )
     return df.join(docks, F.col(name_col) == F.col("_dock_name"), "inner").drop("_dock_name")
 
@@ -148,7 +146,8 @@ def monthly_trend(daily: DataFrame, years: int = 5) -> DataFrame:
         .groupBy("year", "month")
         .agg(F.sum("trip_count").cast("long").alias("trip_count"))
     )
-    last_years = F.broadcast(monthly.select("year").distinct().orderBy(F.desc("year")).limit(years))
+    # At most ``years`` rows.
+    last_years = broadcast_bounded(monthly.select("year").distinct().orderBy(F.desc("year")).limit(years))
     kept = monthly.join(last_years, "year", "left_semi")
     return kept.select(
         "year",
@@ -171,7 +170,8 @@ def quarter_hour_profile(hourly: DataFrame) -> DataFrame:
     grid = hourly.sparkSession.range(96).select(
         (F.col("id") / 24).cast("long").alias("quarter_idx"), (F.col("id") % 24).alias("trip_hour")
     ).select((F.col("quarter_idx") + 1).alias("quarter"), "trip_hour")
-    return grid.join(F.broadcast(means), ["quarter", "trip_hour"], "left").select(
+    # At most 96 (quarter, hour) rows.
+    return grid.join(broadcast_bounded(means), ["quarter", "trip_hour"], "left").select(
         "quarter", "trip_hour", F.coalesce("avg_trip_count", F.lit(0.0)).alias("avg_trip_count")
     )
 
@@ -256,7 +256,8 @@ def top_stations_per_area(top: DataFrame, n: int = 5, k: int = 5) -> DataFrame:
     window with a rank filter, which Spark runs as a partial top-k before the
     shuffle.
     """
-    areas = F.broadcast(top_areas(top, n).select("station_area", "area_letter"))
+    # At most ``n`` areas.
+    areas = broadcast_bounded(top_areas(top, n).select("station_area", "area_letter"))
     rows = top.join(areas, "station_area", "inner").withColumn(
         "total_trips", F.col("trips_started") + F.col("trips_ended")
     )
@@ -308,7 +309,8 @@ def route_matrix(routes: DataFrame, hour: int = 8, n: int = 10) -> DataFrame:
 
     def top_names(col: str) -> DataFrame:
         totals = pairs.groupBy(col).agg(F.sum("trip_count").alias("_t"))
-        return F.broadcast(totals.orderBy(F.desc("_t"), F.asc(col)).limit(n).select(col))
+        # At most ``n`` names.
+        return broadcast_bounded(totals.orderBy(F.desc("_t"), F.asc(col)).limit(n).select(col))
 
     kept = pairs.join(top_names("start_station_name"), "start_station_name", "left_semi").join(
         top_names("end_station_name"), "end_station_name", "left_semi"
@@ -317,7 +319,8 @@ def route_matrix(routes: DataFrame, hour: int = 8, n: int = 10) -> DataFrame:
     grid = kept.select("start_station_name").distinct().select(
         "start_station_name", F.explode(ends).alias("end_station_name")
     )
-    return grid.join(F.broadcast(kept), ["start_station_name", "end_station_name"], "left").select(
+    # ``kept`` holds at most n x n pairs.
+    return grid.join(broadcast_bounded(kept), ["start_station_name", "end_station_name"], "left").select(
         "start_station_name", "end_station_name", F.coalesce("trip_count", F.lit(0)).alias("trip_count")
     )
 
@@ -331,7 +334,8 @@ def recent_months(routes: DataFrame, n: int = 12, year_month: int | None = None)
     if year_month is not None:
         return routes.where(_year_month(routes) == year_month)
     ym = routes.select(_year_month(routes).alias("_ym")).distinct().orderBy(F.desc("_ym")).limit(n)
-    return routes.join(F.broadcast(ym), _year_month(routes) == F.col("_ym"), "left_semi")
+    # At most ``n`` year-months.
+    return routes.join(broadcast_bounded(ym), _year_month(routes) == F.col("_ym"), "left_semi")
 
 
 def least_used_stations(
@@ -518,7 +522,8 @@ def duration_band_share(buckets: DataFrame, year: int | None = None) -> DataFram
     bands = buckets.sparkSession.range(1, len(BAND_LABELS) + 1).select(
         F.col("id").alias("band_order"), F.element_at(labels, F.col("id").cast("int")).alias("duration_band")
     )
-    j = bands.join(F.broadcast(counts), "band_order", "left").select(
+    # At most six bands (plus NULL).
+    j = bands.join(broadcast_bounded(counts), "band_order", "left").select(
         "band_order", "duration_band", F.coalesce("_n", F.lit(0)).alias("trip_count"), total.alias("_total")
     )
     return j.select(

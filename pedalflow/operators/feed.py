@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.rounding import round_ratio
 from pedalflow.operators import marts
-from pedalflow.operators.joins import bounded_broadcast
+from pedalflow.operators.joins import broadcast_bounded
 from pedalflow.sources.schemas import RAW_TRIP_COLUMNS
 
 FEED_COLUMNS = ["exported_at", *RAW_TRIP_COLUMNS]
@@ -44,7 +44,7 @@ def merge_feed(raw_trips: DataFrame, feed: DataFrame) -> DataFrame:
     and bypass the join, so they never pile up in one shuffle partition.
     """
     latest = latest_versions(feed.select(*FEED_COLUMNS)).select(*RAW_TRIP_COLUMNS)
-    keys = bounded_broadcast(latest.select("rental_id"))
+    keys = latest.select("rental_id")
     keyed = raw_trips.where(F.col("rental_id").isNotNull()).join(keys, "rental_id", "left_anti")
     unkeyed = raw_trips.where(F.col("rental_id").isNull())
     return keyed.select(*RAW_TRIP_COLUMNS).unionByName(unkeyed.select(*RAW_TRIP_COLUMNS)).unionByName(latest)
@@ -114,8 +114,7 @@ def touched_start_dates(raw_trips: DataFrame, feed: DataFrame) -> DataFrame:
     the calendar span of the data.
     """
     latest = latest_versions(feed.select(*FEED_COLUMNS)).select(*RAW_TRIP_COLUMNS)
-    keys = bounded_broadcast(latest.select("rental_id"))
-    replaced = raw_trips.join(keys, "rental_id", "left_semi")
+    replaced = raw_trips.join(latest.select("rental_id"), "rental_id", "left_semi")
     start_date = F.to_date(F.timestamp_micros("start_date")).alias("date")
     return replaced.select(start_date).unionByName(latest.select(start_date)).distinct()
 
@@ -129,7 +128,8 @@ def refresh_daily(previous: DataFrame, valid_for_dates: DataFrame, touched: Data
     left without valid trips disappears).  Dates match NULL-safely so the
     NULL-date row is refreshed too.
     """
-    dates = bounded_broadcast(touched.select(F.col("date").alias("_touched")))
+    # Bounded by the number of days in the data's time span.
+    dates = broadcast_bounded(touched.select(F.col("date").alias("_touched")))
     kept = previous.join(dates, previous["date"].eqNullSafe(F.col("_touched")), "left_anti")
     fresh = valid_for_dates.join(dates, F.col("trip_start").eqNullSafe(F.col("_touched")), "left_semi")
     return kept.unionByName(marts.daily_summaries(fresh))

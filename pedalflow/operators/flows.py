@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pedalflow.functions.calendar import month_of, weekday_sunday_first, year_of
 from pedalflow.functions.rounding import round_ratio
 from pedalflow.functions.text import second_part_area
-from pedalflow.operators.joins import bounded_broadcast
 
 # Relative standard deviation asked of the distinct-count sketch; 1% keeps
 # every estimate well inside a 5% error.
@@ -49,7 +48,7 @@ def top_routes_by_weekday(valid: DataFrame, dim_stations_df: DataFrame, n: int =
     )
     w = Window.partitionBy("weekday").orderBy(F.desc("trip_count"), F.asc("start_station_id"), F.asc("end_station_id"))
     best = pairs.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= n)
-    names = bounded_broadcast(dim_stations_df.select("station_id", "station_name"))
+    names = dim_stations_df.select("station_id", "station_name")
     s = names.select(F.col("station_id").alias("start_station_id"), F.col("station_name").alias("start_station_name"))
     e = names.select(F.col("station_id").alias("end_station_id"), F.col("station_name").alias("end_station_name"))
     return best.join(s, "start_station_id", "left").join(e, "end_station_id", "left").select(
@@ -71,7 +70,7 @@ def route_map_segments(recent: DataFrame, dim_stations_df: DataFrame, n: int = 5
     order = [F.desc("trip_count"), F.asc("start_station_id"), F.asc("end_station_id")]
     top = pairs.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    coords = bounded_broadcast(dim_stations_df.select("station_id", "latitude", "longitude"))
+    coords = dim_stations_df.select("station_id", "latitude", "longitude")
     s = coords.select(
         F.col("station_id").alias("start_station_id"),
         F.col("latitude").alias("start_latitude"),

@@ -1,9 +1,16 @@
-"""Join helpers.
-
-Small dimensions (the station registry and frames derived from it) are
-broadcast so the trip side is never shuffled for a lookup.  A broadcast is
-only requested after a bounded count proves the side small; beyond the bound
-the plain join is left to the optimizer (sort-merge or an AQE conversion).
+"""Join policy.
+
+Lookups against the station registry (a few thousand rows) and frames derived
+from it are plain joins: the planner broadcasts a side only when its size
+estimate, taken from the file statistics, is under
+``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks the
+actual size at run time, and a larger side falls back to a shuffle join.  So
+the trip side is never shuffled for a lookup while the registry is small, and
+nothing large is ever forced into a broadcast.
+
+An explicit broadcast hint is only given to frames whose size is bounded by
+construction, independent of the data volume: the result of ``limit(n)``, a
+list of n periods, the calendar dates of the data's time span.
 """
 
 from __future__ import annotations
@@ -11,20 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a lookup side may have to be broadcast (a registry of a few
-# thousand stations is far below this).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
 
+def broadcast_bounded(df: DataFrame) -> DataFrame:
+    """Broadcast hint for a frame whose row count is bounded by construction.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` is proven small, otherwise ``df`` unchanged."""
-    return broadcast_if(df, is_small(df, max_rows))
+    Callers state the bound in a comment: a top-n list, n periods, or the
+    dates of the calendar span.
+    """
+    return F.broadcast(df)

@@ -26,7 +26,6 @@ from pedalflow.functions.calendar import (
 )
 from pedalflow.functions.rounding import round_ratio, round_whole
 from pedalflow.functions.text import second_part_area
-from pedalflow.operators.joins import bounded_broadcast
 from pedalflow.operators.staging import STATION_COLUMNS
 
 MIN_VALID_S = 60
@@ -163,7 +162,7 @@ def top_stations(valid: DataFrame, dim_stations_df: DataFrame, activity: DataFra
     comma-separated part of the name.
     """
     act = activity if activity is not None else station_month_activity(valid)
-    dims = bounded_broadcast(dim_stations_df.select("station_id", "station_name", "latitude", "longitude", "docks_count"))
+    dims = dim_stations_df.select("station_id", "station_name", "latitude", "longitude", "docks_count")
     j = act.join(dims, "station_id", "inner")
     return j.select(
         "station_id",
@@ -189,7 +188,7 @@ def station_demand_supply_gap(
     ``inflow_ratio_per_dock`` is NULL for stations with 0 or unknown docks.
     """
     act = activity if activity is not None else station_month_activity(valid)
-    dims = bounded_broadcast(dim_stations_df.select("station_id", "station_name", "docks_count"))
+    dims = dim_stations_df.select("station_id", "station_name", "docks_count")
     j = act.join(dims, "station_id", "inner").withColumn(
         "net_inflow", F.col("trips_ended") - F.col("trips_started")
     )

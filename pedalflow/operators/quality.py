@@ -7,8 +7,8 @@ every row for a not-null check and the non-NULL rows otherwise, so NULL is
 
 A suite compiles to a single aggregate over its table: one scan, one row of
 counters, which is then unpivoted into one result row per check.  Membership
-sets are never collected: they stay DataFrames (registry-sized, broadcast
-after a size check) and are joined to the rows.
+sets are never collected: they stay DataFrames (registry-sized, which the
+planner broadcasts) and are joined to the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.operators.joins import bounded_broadcast
 
 NOT_NULL = "expect_column_values_to_not_be_null"
 BETWEEN = "expect_column_values_to_be_between"
@@ -93,7 +92,7 @@ def _with_memberships(df: DataFrame, checks: list[Check], value_sets: DataFrame
             raise ValueError(f"check {c.check_id} needs a value set")
         values = value_sets.where(F.col("check_id") == c.check_id).select(F.col("value").alias("_v")).distinct()
         flag = values.select(F.col("_v"), F.lit(True).alias(_member_flag(c.check_id)))
-        out = out.join(bounded_broadcast(flag), F.col(c.column) == F.col("_v"), "left").drop("_v")
+        out = out.join(flag, F.col(c.column) == F.col("_v"), "left").drop("_v")
     return out
 
 

@@ -11,8 +11,9 @@ and the end of each trip:
    the trimmed, lower-cased raw name is taken, flag true;
 3. otherwise the id is NULL and the flag false; the row is kept.
 
-Both lookups are joins against frames no larger than the registry, broadcast
-after a size check, so the trip side is scanned once and never shuffled.
+Both lookups are joins against frames no larger than the registry, which the
+planner broadcasts (see ``operators.joins``), so the trip side is scanned once
+and never shuffled for them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.text import area_after_comma, name_key, unicode_trim
-from pedalflow.operators.joins import broadcast_if, is_small
 
 STATION_COLUMNS = [
     "station_id",
@@ -66,7 +66,6 @@ class StationLookups:
 
     by_id: DataFrame  # station_id, station_name, station_area
     by_name: DataFrame  # key, station_id (smallest with that key), station_name, station_area
-    small: bool  # both frames proven small enough to broadcast
 
 
 def station_lookups(stg_stations: DataFrame) -> StationLookups:
@@ -83,7 +82,7 @@ def station_lookups(stg_stations: DataFrame) -> StationLookups:
         )
         .select("key", "station_id", "_s.station_name", "_s.station_area")
     )
-    return StationLookups(by_id, by_name, is_small(stg_stations))
+    return StationLookups(by_id, by_name)
 
 
 def _resolve_role(trips: DataFrame, lk: StationLookups, role: str) -> DataFrame:
@@ -99,11 +98,11 @@ def _resolve_role(trips: DataFrame, lk: StationLookups, role: str) -> DataFrame:
         F.col("station_name").alias(f"_{role}_named_name"),
         F.col("station_area").alias(f"_{role}_named_area"),
     )
-    t = trips.join(broadcast_if(known, lk.small), raw_id == F.col(f"_{role}_known_id"), "left")
+    t = trips.join(known, raw_id == F.col(f"_{role}_known_id"), "left")
     is_known = F.col(f"_{role}_known_id").isNotNull()
     # Only trips whose id is not in the registry need the name key.
     probe = F.when(~is_known, name_key(f"{role}_station_name"))
-    t = t.join(broadcast_if(named, lk.small), probe == F.col(f"_{role}_key"), "left")
+    t = t.join(named, probe == F.col(f"_{role}_key"), "left")
     named_id = F.col(f"_{role}_named_id")
 
     def pick(field: str) -> Column:

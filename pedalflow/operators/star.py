@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.calendar import day_of, month_of, weekday_sunday_first, year_of
 from pedalflow.functions.text import area_after_comma
-from pedalflow.operators.joins import bounded_broadcast
 from pedalflow.operators.staging import STATION_COLUMNS, resolve_stations
 
 FACT_COLUMNS = [
@@ -74,10 +73,8 @@ def fact_trips(stg_trips: DataFrame, dim_stations_df: DataFrame) -> DataFrame:
     Names come from the station dimension by repaired id (NULL when the id is
     NULL); the raw names are not used.  Repair flags are not carried.
     """
-    names = bounded_broadcast(
-        dim_stations_df.select(
-            "station_id", "station_name", area_after_comma("station_name").alias("station_area")
-        )
+    names = dim_stations_df.select(
+        "station_id", "station_name", area_after_comma("station_name").alias("station_area")
     )
     s = names.select(
         F.col("station_id").alias("_s_id"), F.col("station_name").alias("_s_name"), F.col("station_area").alias("_s_area")

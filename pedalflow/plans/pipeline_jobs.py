@@ -72,7 +72,7 @@ def unexpected_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = staging.valid_station_keys(inp.stg_stations)
     bad_ids = (
         inp.raw_trips.where(F.col("start_station_id").isNotNull())
-        .join(F.broadcast(keys), F.col("start_station_id") == F.col("station_id"), "left_anti")
+        .join(keys, F.col("start_station_id") == F.col("station_id"), "left_anti")
         .select(F.col("start_station_id").alias("value"))
     )
     return quality.unexpected_sample(bad_duration, quality.BETWEEN).unionByName(
