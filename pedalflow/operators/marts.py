@@ -49,18 +49,47 @@ def _started(valid: DataFrame) -> DataFrame:
     return valid.where(F.col("trip_start").isNotNull())
 
 
-def daily_summaries(valid: DataFrame) -> DataFrame:
-    """Per UTC start date: trip count and mean, shortest and longest minutes.
-
-    Trips without a start time form one row whose date and parts are NULL.
-    ``trip_count`` counts non-NULL rental ids, so repeated rows count twice.
+def start_hour_rollup(valid: DataFrame) -> DataFrame:
+    """Per UTC start date and start hour: the integer partials of every calendar summary.
+
+    ``trip_count`` counts non-NULL rental ids, ``_rows`` all rows,
+    ``_same_station`` the rows whose two station ids are equal; duration sums,
+    counts, minima and maxima complete it.  At most 24 rows per calendar day
+    (plus one row for trips without a start), so the partial aggregation before
+    the shuffle collapses each task to a handful of rows whatever the trip
+    volume, and the daily, weekly, monthly, hourly and return-to-origin tables
+    all roll up from one scan of the trips without changing a single result.
     """
-    agg = valid.groupBy(F.col("trip_start").alias("date")).agg(
+    return valid.groupBy(F.col("trip_start").alias("date"), hour_of("trip_start_ts").alias("trip_hour")).agg(
         F.count("rental_id").alias("trip_count"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("start_station_id") == F.col("end_station_id")).alias("_same_station"),
         *_duration_aggs(),
         F.min("duration").alias("_dur_min"),
         F.max("duration").alias("_dur_max"),
     )
+
+
+def _summed(*cols: str) -> list:
+    return [F.sum(c).alias(c) for c in cols]
+
+
+def _dated(rollup: DataFrame) -> DataFrame:
+    return rollup.where(F.col("date").isNotNull())
+
+
+def daily_summaries(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Per UTC start date: trip count and mean, shortest and longest minutes.
+
+    Trips without a start time form one row whose date and parts are NULL.
+    ``trip_count`` counts non-NULL rental ids, so repeated rows count twice.
+    """
+    r = rollup if rollup is not None else start_hour_rollup(valid)
+    agg = r.groupBy("date").agg(
+        *_summed("trip_count", "_dur_sum", "_dur_n"),
+        F.min("_dur_min").alias("_dur_min"),
+        F.max("_dur_max").alias("_dur_max"),
+    )
     return agg.select(
         "date",
         year_of("date").alias("year"),
@@ -73,46 +102,34 @@ def daily_summaries(valid: DataFrame) -> DataFrame:
     )
 
 
-def weekly_summaries(valid: DataFrame) -> DataFrame:
-    """Per calendar year and Sunday-based week (0-53): count, mean and shortest minutes."""
-    agg = (
-        _started(valid)
-        .groupBy(year_of("trip_start").alias("year"), sunday_week("trip_start").alias("week"))
-        .agg(F.count("rental_id").alias("trip_count"), *_duration_aggs(), F.min("duration").alias("_dur_min"))
+def _period_summaries(r: DataFrame, keys: list) -> DataFrame:
+    agg = _dated(r).groupBy(*keys).agg(
+        *_summed("trip_count", "_dur_sum", "_dur_n"), F.min("_dur_min").alias("_dur_min")
     )
     return agg.select(
-        "year",
-        "week",
+        *agg.columns[: len(keys)],
         "trip_count",
         _avg_minutes().alias("avg_duration_minutes"),
         round_ratio("_dur_min", "60").alias("min_duration_minutes"),
     )
 
 
-def monthly_summaries(valid: DataFrame) -> DataFrame:
+def weekly_summaries(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Per calendar year and Sunday-based week (0-53): count, mean and shortest minutes."""
+    r = rollup if rollup is not None else start_hour_rollup(valid)
+    return _period_summaries(r, [year_of("date").alias("year"), sunday_week("date").alias("week")])
+
+
+def monthly_summaries(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Per start year and month: count, mean and shortest minutes."""
-    agg = (
-        _started(valid)
-        .groupBy(year_of("trip_start").alias("year"), month_of("trip_start").alias("month"))
-        .agg(F.count("rental_id").alias("trip_count"), *_duration_aggs(), F.min("duration").alias("_dur_min"))
-    )
-    return agg.select(
-        "year",
-        "month",
-        "trip_count",
-        _avg_minutes().alias("avg_duration_minutes"),
-        round_ratio("_dur_min", "60").alias("min_duration_minutes"),
-    )
+    r = rollup if rollup is not None else start_hour_rollup(valid)
+    return _period_summaries(r, [year_of("date").alias("year"), month_of("date").alias("month")])
 
 
-def hourly_counts(valid: DataFrame) -> DataFrame:
+def hourly_counts(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Per start date and UTC start hour: count and mean minutes; empty hours absent."""
-    agg = (
-        _started(valid)
-        .groupBy(F.col("trip_start").alias("date"), hour_of("trip_start_ts").alias("trip_hour"))
-        .agg(F.count("rental_id").alias("trip_count"), *_duration_aggs())
-    )
-    return agg.select(
+    r = rollup if rollup is not None else start_hour_rollup(valid)
+    return _dated(r).select(
         "date",
         year_of("date").alias("year"),
         month_of("date").alias("month"),
@@ -261,10 +278,13 @@ def route_popularity(fact: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def trip_duration_histogram(valid: DataFrame) -> DataFrame:
-    """Trips per start month, start hour and nearest-whole-minute duration bin.
+def duration_rollup(valid: DataFrame) -> DataFrame:
+    """Per start month, start hour, whole-minute bin and seconds band: trips and duration sums.
 
-    The bin rounds halves away from zero: 89 s -> 1, 90 s -> 2, 150 s -> 3.
+    The common partial of the duration histogram and the duration bands.  A
+    band is a function of the seconds, not of the minute bin, so both are keys;
+    they agree everywhere except at band bounds, so the key count stays close
+    to months x 24 x minute bins, independent of the trip volume.
     """
     return (
         _started(valid)
@@ -273,24 +293,30 @@ def trip_duration_histogram(valid: DataFrame) -> DataFrame:
             month_of("trip_start").alias("month"),
             hour_of("trip_start_ts").alias("trip_hour"),
             round_whole("duration", "60").alias("duration_minutes_bin"),
+            seconds_band("duration").alias("duration_band"),
         )
-        .agg(F.count(F.lit(1)).alias("trip_count"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), *_duration_aggs())
     )
 
 
-def duration_band(valid: DataFrame) -> DataFrame:
+def trip_duration_histogram(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Trips per start month, start hour and nearest-whole-minute duration bin.
+
+    The bin rounds halves away from zero: 89 s -> 1, 90 s -> 2, 150 s -> 3.
+    """
+    r = rollup if rollup is not None else duration_rollup(valid)
+    return r.groupBy("year", "month", "trip_hour", "duration_minutes_bin").agg(*_summed("trip_count"))
+
+
+def duration_band(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Per start month and seconds band: trips, percent of the month, mean minutes.
 
     The month total is a window sum over at most six band rows per month.
     """
+    r = rollup if rollup is not None else duration_rollup(valid)
     agg = (
-        _started(valid)
-        .groupBy(
-            year_of("trip_start").alias("year"),
-            month_of("trip_start").alias("month"),
-            seconds_band("duration").alias("duration_band"),
-        )
-        .agg(F.count(F.lit(1)).alias("trip_count"), *_duration_aggs())
+        r.groupBy("year", "month", "duration_band")
+        .agg(*_summed("trip_count", "_dur_sum", "_dur_n"))
         .withColumn("_month_total", F.sum("trip_count").over(Window.partitionBy("year", "month")))
     )
     return agg.select(
@@ -303,18 +329,16 @@ def duration_band(valid: DataFrame) -> DataFrame:
     )
 
 
-def return_to_origin(valid: DataFrame) -> DataFrame:
+def return_to_origin(valid: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Per start month: trips ending where they started, all trips, percent.
 
     Trips with a NULL id count in the total only.
     """
+    r = rollup if rollup is not None else start_hour_rollup(valid)
     agg = (
-        _started(valid)
-        .groupBy(year_of("trip_start").alias("year"), month_of("trip_start").alias("month"))
-        .agg(
-            F.count_if(F.col("start_station_id") == F.col("end_station_id")).alias("same_station_trips"),
-            F.count(F.lit(1)).alias("total_trips"),
-        )
+        _dated(r)
+        .groupBy(year_of("date").alias("year"), month_of("date").alias("month"))
+        .agg(F.sum("_same_station").alias("same_station_trips"), F.sum("_rows").alias("total_trips"))
     )
     return agg.select(
         "year",

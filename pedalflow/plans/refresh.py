@@ -83,6 +83,10 @@ class Layout:
     def export(self, name: str) -> str:
         return os.path.join(self.root, "export", name)
 
+    def work(self, name: str) -> str:
+        """Intermediate tables that several analytics tables roll up from."""
+        return os.path.join(self.root, "work", name)
+
     @property
     def history(self) -> str:
         return os.path.join(self.root, "quality", "validation_history")
@@ -177,21 +181,27 @@ def star_build(raw_trips: DataFrame, raw_stations: DataFrame, layout: Layout) ->
 def analytics_refresh(fact: DataFrame, dim_stations_df: DataFrame, layout: Layout) -> DataFrame:
     """Replace the eleven analytics tables from the fact and the station dimension.
 
-    The demand-supply table is derived from the stored station-month table
-    instead of aggregating the fact again.
+    The fact is scanned four times, not eleven: the five calendar tables roll
+    up from one stored per-(date, hour) partial, the histogram and the bands
+    from one stored per-(month, hour, minute, band) partial, and the
+    demand-supply table is derived from the stored station-month table.  The
+    partials hold integer counts and sums only, so every table is exactly what
+    a direct aggregation of the fact gives.
     """
     spark = fact.sparkSession
     valid = marts.valid_trips(fact)
+    by_hour = overwrite_table(marts.start_hour_rollup(valid), layout.work("start_hour_rollup"))
+    by_duration = overwrite_table(marts.duration_rollup(valid), layout.work("duration_rollup"))
     builders = {
-        "daily_summaries": lambda: marts.daily_summaries(valid),
-        "weekly_summaries": lambda: marts.weekly_summaries(valid),
-        "monthly_summaries": lambda: marts.monthly_summaries(valid),
-        "hourly_counts": lambda: marts.hourly_counts(valid),
+        "daily_summaries": lambda: marts.daily_summaries(valid, by_hour),
+        "weekly_summaries": lambda: marts.weekly_summaries(valid, by_hour),
+        "monthly_summaries": lambda: marts.monthly_summaries(valid, by_hour),
+        "hourly_counts": lambda: marts.hourly_counts(valid, by_hour),
         "top_stations": lambda: marts.top_stations(valid, dim_stations_df),
         "route_popularity": lambda: marts.route_popularity(fact),
-        "trip_duration_histogram": lambda: marts.trip_duration_histogram(valid),
-        "duration_band": lambda: marts.duration_band(valid),
-        "return_to_origin": lambda: marts.return_to_origin(valid),
+        "trip_duration_histogram": lambda: marts.trip_duration_histogram(valid, by_duration),
+        "duration_band": lambda: marts.duration_band(valid, by_duration),
+        "return_to_origin": lambda: marts.return_to_origin(valid, by_hour),
         "station_demand_supply_gap": lambda: marts.gap_from_top_stations(
             read_table(spark, layout.analytics("top_stations"))
         ),

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pedalflow.operators import quality
+from pedalflow.operators import marts, quality
 from pedalflow.plans import refresh
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources import raw, schemas
@@ -54,6 +54,27 @@ def test_open_gate_refreshes_and_a_rerun_changes_nothing(spark, sf0001, scratch)
     assert hist.where("run_id = 'r1'").count() == hist.where("run_id = 'r2'").count()
 
 
+def test_tables_rolled_up_from_stored_partials_equal_the_direct_reports(spark, odd_dir, scratch):
+    layout = _layout(scratch)
+    inp = Inputs(spark, odd_dir)
+    refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
+    refresh.analytics_refresh(refresh.read_fact(spark, layout), spark.read.parquet(layout.star("dim_stations")), layout)
+    rolled_up = [
+        "daily_summaries",
+        "weekly_summaries",
+        "monthly_summaries",
+        "hourly_counts",
+        "trip_duration_histogram",
+        "duration_band",
+        "return_to_origin",
+    ]
+    for name in rolled_up:
+        direct = getattr(marts, name)(inp.valid)
+        stored = spark.read.parquet(layout.analytics(name)).select(*direct.columns)
+        assert stored.count() > 0, name
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name
+
+
 def test_closed_gate_writes_the_star_but_leaves_analytics_untouched(spark, sf0001, scratch):
     layout = _layout(scratch)
     inp = Inputs(spark, sf0001)
