@@ -9,7 +9,8 @@ continue the common ``WITH`` list begin with a comma; a file marked
 
 Every query runs after ``star_prefix.sql`` (staging, star schema, valid trips)
 and ``analytics_prefix.sql`` (the analytics tables as ``a_*`` expressions,
-whose bodies are the analytics tables' own files, spliced in at ``@name@``).
+whose bodies are the analytics tables' own files, spliced in at ``@name@``;
+a report file may splice another report the same way).
 The raw tables are expected as views named ``cycle_hire_raw``,
 ``cycle_stations_raw``, ``cycle_hire_feed`` and ``quality_checks``.
 """
@@ -45,5 +46,10 @@ def reference_sql(name: str) -> str:
     """
     if _read(name).startswith("-- standalone"):
         return _read(name) + "\n"
-    analytics = re.sub(r"@(\w+)@", lambda m: _as_subquery(m.group(1)), _read("analytics_prefix"))
-    return "\n".join([_read("star_prefix"), analytics, _read(name)]) + "\n"
+    analytics = _spliced(_read("analytics_prefix"))
+    return "\n".join([_read("star_prefix"), analytics, _spliced(_read(name))]) + "\n"
+
+
+def _spliced(text: str) -> str:
+    """``text`` with every ``@name@`` replaced by report ``name`` as a subquery."""
+    return re.sub(r"@(\w+)@", lambda m: _as_subquery(m.group(1)), text)
