@@ -236,6 +236,51 @@ def model_test_failures(df: DataFrame, test: str, column: str) -> DataFrame:
     raise ValueError(f"unsupported model test {test!r}")
 
 
+def relation_test_failures(df: DataFrame, tests: list[tuple[int, str, str]]) -> DataFrame:
+    """(check_id, failures) of every declared test on one relation, from one scan.
+
+    ``tests`` holds (check_id, test, column).  The not-null counts ride on the
+    group-by of the first unique test (per key: rows and NULLs of each tested
+    column), so the relation is scanned and shuffled once for all of them;
+    the NULL key is one group that the partial aggregation collapses before
+    the shuffle.  Any further unique test on another column needs its own
+    group-by.
+    """
+    for _, test, _ in tests:
+        if test not in ("not_null", "unique"):
+            raise ValueError(f"unsupported model test {test!r}")
+    uniques = [t for t in tests if t[1] == "unique"]
+    nulls = [t for t in tests if t[1] == "not_null"]
+    null_counts = [F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, (_, _, c) in enumerate(nulls)]
+    if uniques:
+        per_key = df.groupBy(F.col(uniques[0][2]).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *null_counts)
+        one_row = per_key.agg(
+            F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).alias("_dup"),
+            *[F.coalesce(F.sum(f"_null{i}"), F.lit(0)).alias(f"_null{i}") for i in range(len(nulls))],
+        )
+        results = [(uniques[0][0], "_dup")]
+    else:
+        one_row = df.agg(*null_counts) if null_counts else None
+        results = []
+    results += [(cid, f"_null{i}") for i, (cid, _, _) in enumerate(nulls)]
+    parts = []
+    if results:
+        pairs = F.array(
+            *[F.struct(F.lit(cid).cast("long").alias("check_id"), F.col(c).cast("long").alias("failures")) for cid, c in results]
+        )
+        parts.append(one_row.select(F.inline(pairs)))
+    for cid, _, column in uniques[1:]:
+        parts.append(
+            model_test_failures(df, "unique", column).select(
+                F.lit(cid).cast("long").alias("check_id"), F.col("failures").cast("long")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def station_repair_summary(resolved: DataFrame) -> DataFrame:
     """Per raw start month and role: trips, NULL ids, unknown ids, repaired and unresolved.
 

@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pedalflow.operators import feed, marts, quality, staging, star
 from pedalflow.plans import refresh
@@ -126,31 +125,20 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("check_id")
         .collect()
     )
-    schema = StructType(
-        [
-            StructField("check_id", LongType()),
-            StructField("table_name", StringType()),
-            StructField("column", StringType()),
-            StructField("test", StringType()),
-            StructField("failures", LongType()),
-        ]
+    meta = spark.createDataFrame(
+        [(cid, table, column, test) for cid, table, column, test in tests],
+        "check_id long, table_name string, column string, test string",
     )
-    parts = []
+    # All tests of one relation are evaluated together, from one scan of it.
+    by_table: dict[str, list[tuple[int, str, str]]] = {}
     for check_id, table, column, test in tests:
-        meta = [
-            F.lit(check_id).cast("long").alias("check_id"),
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column"),
-            F.lit(test).alias("test"),
-        ]
-        rel = relations.get(table)
-        if rel is None:
-            parts.append(spark.range(1).select(*meta, F.lit(None).cast("long").alias("failures")))
-        else:
-            parts.append(quality.model_test_failures(rel, test, column).select(*meta, "failures"))
-    out = spark.createDataFrame([], schema)
-    for p in parts:
-        out = out.unionByName(p)
+        if table in relations:
+            by_table.setdefault(table, []).append((check_id, test, column))
+    failures = spark.createDataFrame([], "check_id long, failures long")
+    for table, table_tests in by_table.items():
+        failures = failures.unionByName(quality.relation_test_failures(relations[table], table_tests))
+    # Tests naming a relation that has no model get a NULL count.
+    out = meta.join(failures, "check_id", "left").select("check_id", "table_name", "column", "test", "failures")
     status = (
         F.when(F.col("failures").isNull(), "missing_model").when(F.col("failures") == 0, "pass").otherwise("fail")
     )

@@ -4,7 +4,7 @@ import datetime as dt
 
 from fixtures import stations, trip, trips
 
-from pedalflow.operators import dashboard, explore, marts, staging, star
+from pedalflow.operators import dashboard, explore, marts, quality, staging, star
 from pedalflow.operators.quality import NOT_NULL, Check, evaluate_checks
 
 
@@ -216,3 +216,18 @@ def test_not_null_tolerance_passes_at_the_bound_and_fails_beyond(spark):
 def test_empty_table_passes_every_check(spark):
     df = spark.createDataFrame([], "v bigint")
     assert evaluate_checks(df, [Check(1, NOT_NULL, "v", mostly=1.0)]).first().success is True
+
+
+def test_tests_of_one_relation_from_one_scan_equal_each_test_alone(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", None), (1, None, 5), (2, "b", 6), (None, "c", 7), (None, None, None), (3, "d", 8)],
+        "k long, x string, y long",
+    )
+    tests = [(1, "unique", "k"), (2, "not_null", "x"), (3, "not_null", "y"), (4, "unique", "x")]
+    for df in (rows, rows.where("k > 100")):
+        got = {r.check_id: r.failures for r in quality.relation_test_failures(df, tests).collect()}
+        alone = {cid: quality.model_test_failures(df, test, col).first().failures for cid, test, col in tests}
+        assert got == alone
+    assert {r.check_id: r.failures for r in quality.relation_test_failures(rows, tests).collect()} == {1: 1, 2: 2, 3: 2, 4: 0}
+    only_nulls = quality.relation_test_failures(rows, [(9, "not_null", "y")]).collect()
+    assert [(r.check_id, r.failures) for r in only_nulls] == [(9, 2)]
