@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pedalflow.llm.decontaminate import benchmark_hits
 from pedalflow.llm.near_dedup import near_duplicates
+from pedalflow.llm.substring_dedup import without_repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +17,22 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike, one of each group kept."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    hits = benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), size=10)
+    return hits.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in runs of twenty words seen earlier, and a digest of what stays."""
+    kept = without_repeated_passages(_table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
