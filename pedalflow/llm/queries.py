@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm.decontaminate import benchmark_hits
+from pedalflow.llm.embedding_dedup import near_duplicate_vectors
 from pedalflow.llm.near_dedup import near_duplicates
+from pedalflow.llm.personal_data import KINDS, personal_data
+from pedalflow.llm.settle import ensure_checkpoint_dir
 from pedalflow.llm.substring_dedup import without_repeated_passages
+from pedalflow.llm.token_coding import decode_tokens, encode_texts, load_definition
+from pedalflow.llm.web_archives import read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +44,59 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in runs of twenty words seen earlier, and a digest of what stays."""
     kept = without_repeated_passages(_table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_coding(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document, with digests of the token ids and of the text decoded from them."""
+    definition = load_definition(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), definition)
+    return decode_tokens(encoded.drop("text"), definition).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: how many of each kind, and where."""
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal_data(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(number, KINDS),
+        F.sha2(listed("plain_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page in the shared folder, read the archives back, and list the records."""
+    path = f"{ensure_checkpoint_dir(spark)}/archives-{uuid4().hex}"
+    write_archives(_table(spark, folder, "pages"), path, least_bytes=0)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+
+    return (
+        read_archives(spark, path)
+        .where("problem is null")
+        .select(
+            page("record_id").alias("page_id"),
+            "payload_bytes",
+            "payload_digest",
+            "record_type",
+            F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
+        )
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of at least 0.98, one of each group kept."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), least=0.98)
