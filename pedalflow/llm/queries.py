@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.decontaminate import benchmark_hits
 from pedalflow.llm.embedding_dedup import near_duplicate_vectors
+from pedalflow.llm.line_dedup import without_repeated_lines
 from pedalflow.llm.near_dedup import near_duplicates
 from pedalflow.llm.personal_data import KINDS, personal_data
+from pedalflow.llm.quality import score_quality
 from pedalflow.llm.settle import ensure_checkpoint_dir
 from pedalflow.llm.substring_dedup import without_repeated_passages
 from pedalflow.llm.token_coding import decode_tokens, encode_texts, load_definition
@@ -100,3 +102,14 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of at least 0.98, one of each group kept."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), least=0.98)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that stand in groups seen earlier, and a digest of what stays."""
+    kept = without_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of each document, learned from the labelled ones."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
