@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.arrays import once
+
 #: A group of lines ends where the rolling hash of its last two lines is divisible by this: about as many lines a group.
 GROUP_LINES = 3
 
@@ -23,11 +23,11 @@ def _hashed(docs: DataFrame) -> DataFrame:
         lambda before, line: F.pmod(F.xxhash64(before, line), F.lit(GROUP_LINES)) == 0,
     )
     inner = F.filter(F.transform(rolling, lambda ends, i: F.when(ends, i + 2)), lambda end: end.isNotNull())
-    groups = _once(
+    groups = once(
         F.array_distinct(F.concat(inner, F.array(F.size("hashes")))),
         lambda ends: F.zip_with(F.slice(F.array_prepend(ends, 0), F.lit(1), F.size(ends)), ends, _range),
     )
-    hashed = _once(
+    hashed = once(
         F.col("hashes"),
         lambda hashes: F.transform(
             F.filter(groups, lambda g: g["end"] - g["start"] > 1),
@@ -39,11 +39,6 @@ def _hashed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, not again for each element that ``use`` goes through."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _range(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -72,7 +67,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = groups.join(first.select("hash", "first"), "hash").withColumn("later", place > F.col("first"))
 
     wanted = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "hash", "later")).alias("wanted"))
-    read = _once(
+    read = once(
         F.split("text", "\n"),
         lambda lines: F.transform(
             "wanted",
