@@ -214,16 +214,15 @@ def _area_totals(top: DataFrame) -> DataFrame:
 
 
 def area_kpis(top: DataFrame) -> DataFrame:
-    """Busiest area by departures plus arrivals, its share, and station and area counts."""
-    areas = _area_totals(top)
-    all_trips = areas.select(F.sum("total_trips")).scalar()
+    """Busiest area by departures plus arrivals, its share, and station and area counts; one row also without areas."""
     station_count = top.select(F.countDistinct("station_name")).scalar()
     area_count = top.select(F.countDistinct("station_area")).scalar()
-    best = areas.orderBy(F.desc("total_trips"), F.asc("station_area")).limit(1)
+    busiest = F.min(F.struct((-F.col("total_trips")).alias("fewest"), "station_area", "total_trips"))
+    best = _area_totals(top).agg(busiest.alias("best"), F.sum("total_trips").alias("all_trips"))
     return best.select(
-        F.col("station_area").alias("top_area"),
-        F.col("total_trips").alias("top_area_trips"),
-        (100.0 * F.col("total_trips") / all_trips).alias("top_area_share_pct"),
+        F.col("best.station_area").alias("top_area"),
+        F.col("best.total_trips").alias("top_area_trips"),
+        (100.0 * F.col("best.total_trips") / F.col("all_trips")).alias("top_area_share_pct"),
         station_count.alias("station_count"),
         area_count.alias("area_count"),
     )

@@ -16,7 +16,7 @@ from pedalflow.operators import feed, marts, quality, staging, star
 from pedalflow.plans import refresh
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources import raw
-from pedalflow.sources.tables import read_table, warehouse_root
+from pedalflow.sources.tables import file_version, read_table, warehouse_root
 from pedalflow.streaming import feed_stream
 
 # Tolerances of the raw not-null report: station ids may be missing in up to 2% of rows.
@@ -248,13 +248,23 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.refresh_daily(inp.daily, marts.valid_trips(fact), touched)
 
 
-def _feed_store(spark: SparkSession, data_dir: str, consumer: str) -> feed_stream.StreamStore:
-    return feed_stream.StreamStore(os.path.join(warehouse_root(spark, data_dir), "stream", consumer))
+def _feed_consumer(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, feed_stream.StreamStore]:
+    """The feed as a stream, with the store of one consumer.
+
+    A folder of part files is streamed file by file, and new parts are read on
+    the next run.  A feed in a single file is published anew as a whole, so each
+    version of the file gets a store of its own and is read from the start.
+    """
+    path = raw.table_file(data_dir, raw.FEED)
+    version = file_version(spark, path)
+    store = feed_stream.StreamStore(os.path.join(warehouse_root(spark, data_dir), "stream", name, version or "parts"))
+    if version is None:
+        return feed_stream.feed_stream(spark, path), store
+    return feed_stream.feed_stream(spark, data_dir, file_pattern=os.path.basename(path)), store
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> feed_stream.StreamStore:
-    store = _feed_store(spark, data_dir, "ingest")
-    stream = feed_stream.feed_stream(spark, data_dir, file_pattern=f"{raw.FEED}.parquet")
+    stream, store = _feed_consumer(spark, data_dir, "ingest")
     feed_stream.drain(feed_stream.start_ingest(stream, store))
     return store
 
@@ -280,7 +290,6 @@ def stream_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rentals departing per station and hour from the streamed feed, late rows set aside."""
     inp = Inputs(spark, data_dir)
-    store = _feed_store(spark, data_dir, "departures")
-    stream = feed_stream.feed_stream(spark, data_dir, file_pattern=f"{raw.FEED}.parquet")
+    stream, store = _feed_consumer(spark, data_dir, "departures")
     feed_stream.drain(feed_stream.start_departures(stream, store))
     return feed_stream.hourly_departures(spark, store, inp.stg_stations)

@@ -231,7 +231,9 @@ def append_history(results: DataFrame, run_id: str, path: str) -> None:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*HISTORY_COLUMNS)
+    """Every stored result.  Run ids are text, also those that look like numbers."""
+    fields = [StructField(f.name, StringType()) if f.name == "run_id" else f for f in read_table(spark, path).schema]
+    return spark.read.schema(StructType(fields)).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def raw_quality_report(raw_trips: DataFrame, checks: DataFrame, history: str | None, run_id: str) -> DataFrame:
@@ -239,7 +241,7 @@ def raw_quality_report(raw_trips: DataFrame, checks: DataFrame, history: str | N
     results = run_suite(raw_trips, checks, quality.RAW_SUITE)
     if history:
         append_history(results, run_id, history)
-        results = read_table(raw_trips.sparkSession, history).where(
+        results = read_history(raw_trips.sparkSession, history).where(
             (F.col("run_id") == run_id) & (F.col("suite") == quality.RAW_SUITE)
         )
         results = results.withColumn(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,8 @@ def warehouse_root(spark: SparkSession, data_dir: str | None = None) -> str:
     if not root:
         root = os.path.join(shared_folder(spark), "pedalflow-warehouse")
     if data_dir is not None:
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        place = data_dir if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+        tag = hashlib.sha1(place.encode()).hexdigest()[:12]
         root = os.path.join(root, tag)
     return root
 
@@ -90,5 +92,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """Length and time of change of the single file at ``path``; None for a folder of part files."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return None if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
