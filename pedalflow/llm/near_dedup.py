@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -19,6 +19,13 @@ from pedalflow.llm.words import run_hashes, word_hashes
 COORDINATES = 48
 MATCHES = 25
 
+#: A posting list with more members outside its largest group than this is compared in blocks, not as rows of pairs.
+FEW_OUTSIDE = 16
+#: Members that meet in one task when a list is compared in blocks: those outside the largest group, and all.
+BLOCK_OUTSIDE, BLOCK_ALL = 512, 2048
+#: Shingles of a document that take part in a block; sets up to this size are compared whole.
+SAMPLED = 512
+
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _random.integers(0, 2**63, COORDINATES, dtype=np.uint64)
@@ -124,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     each posting list is compared with its smallest member only; a second round
     compares members that are still in different groups, all except those in a
     list's largest group with each other.  So a large group of near copies costs
-    one comparison a member, and no link between groups is lost.
+    one comparison a member, and no link between groups is lost.  Lists with many
+    members outside the largest group are compared in blocks of bounded size.
 
     Null and empty texts have no shingles and are kept alone.  Rows that repeat
     a doc_id count as one document and share its result.  Rows with a null
@@ -144,7 +152,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     smallest = postings.groupBy("coordinate").agg(F.min("doc_id").alias("a"))
     first_pairs = postings.join(smallest, "coordinate").where("a < doc_id").select("a", F.col("doc_id").alias("b"))
     first = settled(_linked(first_pairs.distinct(), signatures, sets, percent))
-    second = settled(_linked(_pairs_between(postings, connected_components(first)), signatures, sets, percent))
+    second = settled(_linked(_pairs_between(postings, connected_components(first), sets, percent), signatures, sets, percent))
     groups = connected_components(first.unionByName(second)).withColumnRenamed("node", "representative")
 
     members = classes.select("content", F.col("doc_id").alias("representative")).join(groups, "representative", "left")
@@ -157,25 +165,104 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
-def _pairs_between(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a posting list but are in different groups so far."""
+def _pairs_between(postings: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a posting list but are in different groups so far.
+
+    Lists with few members outside their largest group give all such pairs, a
+    number that grows with the list's length only.  The others are compared in
+    blocks, which give only pairs that can be similar enough.
+    """
     placed = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "coordinate", "doc_id", F.coalesce("component", "doc_id").alias("grouped")
     )
-    largest = (
+    lists = (
         placed.groupBy("coordinate", "grouped")
         .count()
         .groupBy("coordinate")
-        .agg(F.max_by("grouped", F.struct("count", "grouped")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
+        .agg(F.max_by("grouped", F.struct("count", "grouped")).alias("largest"), F.sum("count").alias("members"), F.max("count").alias("inside"))
+        .select("coordinate", "largest", "members", (F.col("members") - F.col("inside")).alias("outside"))
+        .where("outside > 0")
     )
-    mixed = placed.join(largest, "coordinate")
-    outside = mixed.where("grouped <> largest").select(
+    mixed = settled(placed.join(lists, "coordinate"))
+    few = mixed.where(F.col("outside") <= FEW_OUTSIDE)
+    others = few.where("grouped <> largest").select(
         "coordinate", F.col("doc_id").alias("other"), F.col("grouped").alias("other_group")
     )
+    listed = few.join(others, "coordinate").where("grouped <> other_group").select("doc_id", "other")
+    found = _pairs_in_blocks(mixed.where(F.col("outside") > FEW_OUTSIDE), sets, percent)
+    return listed.unionByName(found).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def _pairs_in_blocks(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (doc_id, other) of different groups in one list whose sampled shingles are similar enough."""
+
+    @F.pandas_udf("binary")
+    def upper_halves(lowest: pd.Series) -> pd.Series:
+        return lowest.map(lambda s: (np.frombuffer(s, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes())
+
+    samples = sets.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id",
+        (F.octet_length("shingles") <= 8 * SAMPLED).alias("whole"),
+        upper_halves(F.expr(f"substring(shingles, 1, {8 * SAMPLED})")).alias("sample"),
+    )
+    rows = mixed.join(samples, "doc_id")
+
+    def number(members: str, size: int) -> Column:
+        return F.ceil(F.col(members) / size).cast("long")
+
+    def own(members: str, size: int) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), number(members, size))
+
+    def every(members: str, size: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), number(members, size) - 1))
+
+    columns = ["coordinate", "doc_id", "grouped", "whole", "sample"]
+    outside = rows.where("grouped <> largest").select(
+        *columns, F.lit(True).alias("asks"), own("outside", BLOCK_OUTSIDE).alias("row"), every("members", BLOCK_ALL).alias("column")
+    )
+    everyone = rows.select(
+        *columns, F.lit(False).alias("asks"), every("outside", BLOCK_OUTSIDE).alias("row"), own("members", BLOCK_ALL).alias("column")
+    )
     return (
-        mixed.join(outside, "coordinate")
-        .where("grouped <> other_group")
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        .distinct()
+        outside.unionByName(everyone)
+        .groupBy("coordinate", "row", "column")
+        .applyInPandas(lambda block: _alike(block, percent), "doc_id long, other long")
     )
+
+
+def _alike(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs between the block's asking rows and its others that can reach ``percent``, judged by their samples.
+
+    Of two sets the hashes up to the lower end of both samples are known in full.
+    Whole sets are compared exactly; for others five deviations are allowed.
+    """
+    sides = [block[block["asks"]], block[~block["asks"]]]
+    samples = [[np.frombuffer(s, np.uint32) for s in side["sample"]] for side in sides]
+    if not all(samples):
+        return pd.DataFrame({"doc_id": [], "other": []}, dtype=np.int64)
+    shared = np.intersect1d(np.concatenate(samples[0]), np.concatenate(samples[1]))
+
+    def holds(side: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+        held = np.zeros((len(side), len(values)), np.float32)
+        for row, sample in zip(held, side):
+            row[np.isin(values, sample)] = 1
+        return held
+
+    common = np.zeros((len(samples[0]), len(samples[1])), np.float32)
+    for at in range(0, len(shared), 4096):
+        values = shared[at : at + 4096]
+        common += holds(samples[0], values) @ holds(samples[1], values).T
+
+    ends = [
+        np.array([np.iinfo(np.uint32).max if whole else sample[-1] for whole, sample in zip(side["whole"], sampled)], np.uint32)
+        for side, sampled in zip(sides, samples)
+    ]
+    asked = np.stack([np.searchsorted(s, np.minimum(end, ends[1]), "right") for s, end in zip(samples[0], ends[0])])
+    others = np.stack([np.searchsorted(s, np.minimum(end, ends[0]), "right") for s, end in zip(samples[1], ends[1])]).T
+    union = np.maximum(asked + others - common, 1)
+    share = percent / 100
+    sampled = ~(sides[0]["whole"].to_numpy()[:, None] & sides[1]["whole"].to_numpy()[None, :])
+    slack = 2 / union + sampled * 5 * np.sqrt(share * (1 - share) / union)  # 2: hashes that agree in their upper halves
+    apart = sides[0]["grouped"].to_numpy()[:, None] != sides[1]["grouped"].to_numpy()[None, :]
+    row, column = np.nonzero(apart & (common / union >= share - slack))
+    return pd.DataFrame({"doc_id": sides[0]["doc_id"].to_numpy()[row], "other": sides[1]["doc_id"].to_numpy()[column]})

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from pedalflow.llm import substring_dedup
+from pedalflow.llm import near_dedup, substring_dedup
 from pedalflow.llm.components import connected_components
 from pedalflow.llm.embedding_dedup import near_duplicate_vectors
 from pedalflow.llm.line_dedup import without_repeated_lines
@@ -55,6 +55,23 @@ def test_near_duplicates_equal_direct_comparison(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("sampled", [512, 100])
+def test_near_duplicates_in_blocks_equal_direct_comparison(spark, monkeypatch, sampled):
+    monkeypatch.setattr(near_dedup, "FEW_OUTSIDE", 0)
+    monkeypatch.setattr(near_dedup, "BLOCK_OUTSIDE", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK_ALL", 5)
+    monkeypatch.setattr(near_dedup, "SAMPLED", sampled)
+    base, source = prose(4, 240), random.Random(5)
+    rows = odd_documents()
+    for i in range(40):  # made-up near copies, on both sides of the threshold
+        text = list(base)
+        for at in source.sample(range(240), i % 10):
+            text[at] = f"changed{i if i % 3 else 0}"
+        rows.append((100 + i, " ".join(text), "x", "y"))
+    found = near_duplicates(spark.createDataFrame(rows, DOCS), 4).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected_groups(rows, 4)
+
+
 def test_near_duplicates_with_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (None, "a b c d e"), (None, None)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
