@@ -9,9 +9,11 @@ return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.operators import dashboard, explore, flows, marts, staging, star
+from pedalflow.operators import dashboard, explore, flows, marts, planning, staging, star
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources.tables import overwrite_table, table_path, warehouse_root
 
@@ -326,3 +328,32 @@ def approx_monthly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per start month: trips and sketched duration percentiles."""
     return flows.approx_duration_percentiles(Inputs(spark, data_dir).valid)
+
+
+# --- planning -----------------------------------------------------------------------
+
+
+def trips_in_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | None = dt.date(2021, 1, 1),
+    end: dt.date | None = dt.date(2022, 12, 31),
+) -> DataFrame:
+    """Daily summaries of a chosen range of dates."""
+    return planning.trips_in_date_range(marts.daily_summaries(Inputs(spark, data_dir).valid), start, end)
+
+
+def area_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per origin area and hour, in total and per day with trips."""
+    return planning.area_hourly_profile(Inputs(spark, data_dir).valid)
+
+
+def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that fill or empty, per weekday and hour of the recent twelve months."""
+    inp = Inputs(spark, data_dir)
+    return planning.station_rebalancing_need(inp.recent, inp.static)
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken from and brought to each station without a rental, per month."""
+    return planning.bike_relocations(Inputs(spark, data_dir).fact)
