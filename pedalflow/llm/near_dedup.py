@@ -22,7 +22,7 @@ MATCHES = 25
 #: A posting list with more members outside its largest group than this is compared in blocks, not as rows of pairs.
 FEW_OUTSIDE = 16
 #: Members that meet in one task when a list is compared in blocks: those outside the largest group, and all.
-BLOCK_OUTSIDE, BLOCK_ALL = 512, 2048
+BLOCK_OUTSIDE, BLOCK_ALL = 1024, 4096
 #: Shingles of a document that take part in a block; sets up to this size are compared whole.
 SAMPLED = 512
 
