@@ -8,6 +8,7 @@ of different jobs never overwrite each other's tables.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ RAW_NOT_NULL_MOSTLY = {"start_station_id": 0.98, "end_station_id": 0.98}
 # Range check of raw durations in seconds, and its tolerance.
 DURATION_RANGE = (0, 86400)
 DURATION_MOSTLY = 0.995
-# Run id of ad-hoc (unscheduled) validation runs; rerunning replaces that run.
+# Run id of the ad-hoc run that ``validation_history`` stores; rerunning replaces that run.
 ADHOC_RUN = "adhoc"
 
 
@@ -32,6 +33,11 @@ def _layout(spark: SparkSession, data_dir: str, job: str) -> refresh.Layout:
     return refresh.Layout(os.path.join(warehouse_root(spark, data_dir), job))
 
 
+def _new_run_id() -> str:
+    """An id of its own for each unscheduled run, so the history keeps them all."""
+    return f"{ADHOC_RUN}-{uuid4().hex}"
+
+
 # --- data quality ----------------------------------------------------------------
 
 
@@ -154,14 +160,14 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw suite on the raw trips, stored in the validation history; blocks nothing."""
     inp = Inputs(spark, data_dir)
     layout = _layout(spark, data_dir, "quality_runs")
-    return refresh.raw_quality_report(inp.raw_trips, inp.checks, layout.history, ADHOC_RUN)
+    return refresh.raw_quality_report(inp.raw_trips, inp.checks, layout.history, _new_run_id())
 
 
 def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging suite on the staged trips and the gate decision, stored in the history."""
     inp = Inputs(spark, data_dir)
     layout = _layout(spark, data_dir, "quality_runs")
-    return refresh.staging_quality_gate(inp.stg_trips, inp.checks, layout.history, ADHOC_RUN).results
+    return refresh.staging_quality_gate(inp.stg_trips, inp.checks, layout.history, _new_run_id()).results
 
 
 def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:

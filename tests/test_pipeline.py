@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pedalflow.operators import marts, quality
-from pedalflow.plans import refresh
+from pedalflow.plans import pipeline_jobs, refresh
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources import raw, schemas
 
@@ -132,3 +132,15 @@ def test_raw_suite_fails_and_staging_suite_passes(spark, sf001):
     gate = refresh.staging_quality_gate(inp.stg_trips, inp.checks, None, "x")
     assert raw_ok is False
     assert gate.is_open is True
+
+
+def test_each_adhoc_quality_run_stays_in_the_history(spark, sf001):
+    history = pipeline_jobs._layout(spark, sf001, "quality_runs").history
+
+    def runs() -> int:
+        return refresh.read_history(spark, history).select("run_id").distinct().count()
+
+    pipeline_jobs.raw_quality_report(spark, sf001)
+    before = runs()
+    pipeline_jobs.raw_quality_report(spark, sf001)
+    assert runs() == before + 1
