@@ -249,20 +249,23 @@ def _alike(block: pd.DataFrame, percent: int) -> pd.DataFrame:
         return held
 
     common = np.zeros((len(samples[0]), len(samples[1])), np.float32)
-    for at in range(0, len(shared), 4096):
-        values = shared[at : at + 4096]
+    for at in range(0, len(shared), 2048):
+        values = shared[at : at + 2048]
         common += holds(samples[0], values) @ holds(samples[1], values).T
 
     ends = [
         np.array([np.iinfo(np.uint32).max if whole else sample[-1] for whole, sample in zip(side["whole"], sampled)], np.uint32)
         for side, sampled in zip(sides, samples)
     ]
-    asked = np.stack([np.searchsorted(s, np.minimum(end, ends[1]), "right") for s, end in zip(samples[0], ends[0])])
-    others = np.stack([np.searchsorted(s, np.minimum(end, ends[0]), "right") for s, end in zip(samples[1], ends[1])]).T
-    union = np.maximum(asked + others - common, 1)
+    union = -common  # counts of at most twice SAMPLED, exact in four bytes
+    for row, s, end in zip(union, samples[0], ends[0]):
+        row += np.searchsorted(s, np.minimum(end, ends[1]), "right")
+    for column, s, end in zip(union.T, samples[1], ends[1]):
+        column += np.searchsorted(s, np.minimum(end, ends[0]), "right")
+    np.maximum(union, 1, out=union)
     share = percent / 100
     sampled = ~(sides[0]["whole"].to_numpy()[:, None] & sides[1]["whole"].to_numpy()[None, :])
-    slack = 2 / union + sampled * 5 * np.sqrt(share * (1 - share) / union)  # 2: hashes that agree in their upper halves
+    slack = 2 / union + 5 * np.sqrt(share * (1 - share) / union) * sampled  # 2: hashes that agree in their upper halves
     apart = sides[0]["grouped"].to_numpy()[:, None] != sides[1]["grouped"].to_numpy()[None, :]
     row, column = np.nonzero(apart & (common / union >= share - slack))
     return pd.DataFrame({"doc_id": sides[0]["doc_id"].to_numpy()[row], "other": sides[1]["doc_id"].to_numpy()[column]})
