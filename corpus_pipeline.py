@@ -12,7 +12,7 @@ from pedalflow.llm.decontaminate import without_leaks
 from pedalflow.llm.line_dedup import without_repeated_lines
 from pedalflow.llm.near_dedup import near_duplicates
 from pedalflow.llm.quality import score_quality
-from pedalflow.llm.settle import ensure_checkpoint_dir
+from pedalflow.llm.settle import ensure_checkpoint_dir, settled
 from pedalflow.llm.token_coding import decode_tokens, encode_texts, load_definition
 
 
@@ -48,7 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     definition = load_definition(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return decode_tokens(encode_texts(docs, definition).drop("text"), definition)
+    encoded = settled(encode_texts(docs, definition).drop("text"))  # so that no task holds both coders at once
+    return decode_tokens(encoded, definition)
 
 
 STAGES = [
