@@ -178,11 +178,15 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Every non-NULL ``key`` occurring in more than one row.
 
     ``occurrences`` is its row count and ``distinct_versions`` the number of
-    distinct whole rows among them.  Whole rows are deduplicated first, so
-    exact replays of a hot key collapse in the partial aggregation before
-    any shuffle.
+    distinct whole rows among them.  Only the key and a hash of the row are
+    shuffled; exact replays of a hot key collapse in the partial aggregation
+    before that.  Versions are compared within one key only, so 64 bits tell
+    them apart.
     """
-    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # The hash skips NULLs, so which columns are NULL is hashed too.
+    version = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    rows = df.where(F.col(key).isNotNull()).select(key, version.alias("_version"))
+    versions = rows.groupBy(key, "_version").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(key)
         .agg(F.sum("_copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_versions"))

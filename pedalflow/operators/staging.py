@@ -70,8 +70,12 @@ class StationLookups:
 
 def station_lookups(stg_stations: DataFrame) -> StationLookups:
     """Lookups by id and by name key; the fact's area is derived here, once per station."""
-    by_id = stg_stations.select(
-        "station_id", "station_name", area_after_comma("station_name").alias("station_area")
+    # Grouped although ids are unique: it tells the planner so, and reports that
+    # need no station then read the trips without joining the registry.
+    by_id = (
+        stg_stations.groupBy("station_id")
+        .agg(F.min("station_name").alias("station_name"))
+        .withColumn("station_area", area_after_comma("station_name"))
     )
     by_name = (
         by_id.where(F.col("station_name").isNotNull())
