@@ -1,4 +1,4 @@
-"""Repeated groups of lines, cut where the content says so, removed after comparing their bytes."""
+"""Repeated groups of lines, cut where the content says so and at every line, removed after comparing their bytes."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ GROUP_LINES = 3
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, hash) of every group of at least two lines.
+    """(doc_id, start, end, hash) of every group of at least two lines, and of every pair of lines.
 
     Whether a group ends after a line depends on that line and the one before it
-    only, so equal passages are cut alike however far they are shifted.
+    only, so equal passages are cut alike however far they are shifted.  The pairs
+    reach what the groups miss: short passages, and the ends of long ones.
     """
     rolling = F.zip_with(
         F.slice("hashes", F.lit(1), F.size("hashes") - 1),
@@ -27,10 +28,11 @@ def _hashed(docs: DataFrame) -> DataFrame:
         F.array_distinct(F.concat(inner, F.array(F.size("hashes")))),
         lambda ends: F.zip_with(F.slice(F.array_prepend(ends, 0), F.lit(1), F.size(ends)), ends, _range),
     )
+    pairs = F.transform(F.slice("hashes", F.lit(2), F.size("hashes")), lambda _, i: _range(i, i + 2))
     hashed = once(
         F.col("hashes"),
         lambda hashes: F.transform(
-            F.filter(groups, lambda g: g["end"] - g["start"] > 1),
+            F.concat(F.filter(groups, lambda g: g["end"] - g["start"] > 2), pairs),
             lambda g: F.struct(g["start"], g["end"], F.xxhash64(_lines(hashes, g)).alias("hash")),
         ),
     )
@@ -48,7 +50,7 @@ def _lines(array: Column, group: Column) -> Column:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove every group of two or more lines that also stands earlier in the corpus.
+    """Remove every run of two or more lines that also stands earlier in the corpus.
 
     Takes doc_id and text; returns doc_id, n_lines, n_removed and text, the lines
     left.  Earlier means in a document with a smaller doc_id, or further up in the
@@ -64,7 +66,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     groups = _hashed(texts.where("doc_id is not null"))
     place = F.struct("doc_id", "start")
     first = groups.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeated = groups.join(first.select("hash", "first"), "hash").withColumn("later", place > F.col("first"))
+    repeated = groups.join(first.select("hash", "first"), "hash").withColumn(
+        "later", (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + F.col("end") - F.col("start"))
+    )
 
     wanted = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "hash", "later")).alias("wanted"))
     read = once(
@@ -83,8 +87,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         passages.where("later")
         .join(originals, "hash")
         .where("passage = original")
+        .select("doc_id", F.explode(F.sequence(F.col("start"), F.col("end") - 1)).alias("line"))
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
+        .agg(F.collect_set(_range(F.col("line"), F.col("line") + 1)).alias("removed"))
     )
 
     lines = F.split("text", "\n")

@@ -123,6 +123,18 @@ def test_repeated_lines_go_and_all_others_stay(spark):
     assert {"other", "start", "and"} <= set(left) and len(left) == 44 - found[2].n_removed <= 24
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rows = []
+    for size in range(2, 9):
+        for copy in range(2):
+            shared = [f"shared {size} {i}" for i in range(size)]
+            rows.append((10 * size + copy, "\n".join([f"start {size} {copy}", *shared, f"end {size} {copy}"])))
+    rows.append((200, "same\nsame\nsame"))
+    found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[10 * size] == dict(rows)[10 * size] for size in range(2, 9)) and found[200] == "same\nsame\nsame"
+    assert all(found[10 * size + 1] == f"start {size} 1\nend {size} 1" for size in range(2, 9))
+
+
 def test_vectors_equal_direct_comparison(spark, monkeypatch):
     from pedalflow.llm import embedding_dedup
 
