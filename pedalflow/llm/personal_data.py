@@ -66,14 +66,18 @@ LOOKALIKES = dict(
 SPELLED = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 
 _NUMBER_WORD = rf"(?:{'|'.join(SPELLED)})"
-_BRACKETED = r"\s*[\[({{<]\s*{0}\s*[\])}}>]\s*"
+_BRACKETED = r"(?:(?<!\s)\s+)?[\[({{<]\s*{0}\s*[\])}}>]\s*"
+_ANY_DOT = rf"(?:\.|{_BRACKETED.format('dot')}|\s+dot\s+)"
 _DISGUISES = re.compile(
-    rf"(?P<at>{_BRACKETED.format('at')}|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+\b))"
+    rf"(?P<at>{_BRACKETED.format('at')}|(?<!\s)\s+at\s+(?=[a-z0-9-]+{_ANY_DOT}[a-z0-9-]))"
     rf"|(?P<dot>{_BRACKETED.format('dot')}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(?P<digits>\b{_NUMBER_WORD}(?:[ -]{_NUMBER_WORD})+\b)",
     re.IGNORECASE,
 )
-_HINTS = re.compile(rf"\b(?:at|dot)\b[^@]*?\bdot\b|[\[({{<]\s*(?:at|dot)\b|\b{_NUMBER_WORD}[ -]{_NUMBER_WORD}\b", re.IGNORECASE)
+#: Stands in every text that has a disguise, and is quicker to look for.
+_HINTS = re.compile(
+    rf"\bdot\b|[\[({{<]\s*at\b|\bat\s+[a-z0-9-]+\.[a-z0-9-]|\b{_NUMBER_WORD}[ -]{_NUMBER_WORD}\b", re.IGNORECASE
+)
 
 
 @cache

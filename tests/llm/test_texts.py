@@ -57,6 +57,12 @@ def test_plain_spans_equal_the_patterns_on_random_strings():
     [  # made-up addresses and numbers
         ("mail joe (at) example [dot] org now", "email", "joe (at) example [dot] org"),
         ("ask joe at example dot org", "email", "joe at example dot org"),
+        ("jane@example dot org", "email", "jane@example dot org"),
+        ("jane at example [dot] org", "email", "jane at example [dot] org"),
+        ("jane at example.com", "email", "jane at example.com"),
+        ("jane (at) example.com", "email", "jane (at) example.com"),
+        ("jane (at) example dot org", "email", "jane (at) example dot org"),
+        ("jane@example (dot) org", "email", "jane@example (dot) org"),
         ("ask usеr＠example.org", "email", "usеr＠example.org"),
         ("host １０.0.0.1 is up", "ip", "１０.0.0.1"),
         ("ring +four four two zero seven nine four six zero nine", "phone", "+four four two zero seven nine four six zero nine"),
