@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pedalflow.llm.arrays import once
 from pedalflow.llm.settle import settled
 
-#: Shortest string that is looked at.
-LEAST_LENGTH = 16
+#: Shortest string that is looked at, and shortest one after a name such as password.
+LEAST_LENGTH, LEAST_NAMED = 16, 4
+_NAME = r"(?i)(pass(word|wd|phrase)?|pwd|token|secret|key)"
+#: A string, and what it is assigned to, as in key=value or "key":"value".
+_VALUE = r"""(?:([\w-]+)["']?[=:]["']?)?([A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?)"""
 #: Labelled findings that the forest is trained on at most.
 TRAINING_ROWS = 20_000
 NUMBERS = ("length", "transitions", "digits", "capitals", "coverage")
@@ -21,18 +24,26 @@ NAMES = ("path", "key", "before", "after")
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, path, position, key, value, before, after) of every long string without blanks.
+    """(doc_id, path, position, key, value, before, after) of every string that may be a secret.
 
-    ``position`` is the number of the word, ``key`` what is assigned in the same
-    word (as in key=value), ``before`` and ``after`` are the neighbouring words.
+    These are long ones, and shorter ones assigned to a name such as password or
+    token.  A word between blanks can hold several.  ``position`` is the number of
+    the word, ``key`` what the string is assigned to in the same word (as in
+    key=value), ``before`` and ``after`` are the neighbouring words.
     """
+    assigned = _NAME + r"""["']?[=:]"""
+
+    def named(words: Column, i: Column) -> Column:
+        """Whether the word before ends in ``password:``, or the two before are ``password =``."""
+        near, far = (F.coalesce(F.get(words, i - by), F.lit("")) for by in (1, 2))
+        return near.rlike(assigned + "$") | (near.isin("=", ":") & far.rlike(_NAME + """["']?$"""))
 
     def long_words(words: Column) -> Column:
-        places = F.transform(words, lambda word, i: F.when(F.length(word) >= LEAST_LENGTH, i))
+        places = F.transform(words, lambda word, i: F.when((F.length(word) >= LEAST_LENGTH) | word.rlike(assigned) | named(words, i), i))
         near = {"word": 0, "near": -1, "far": -2, "after": 1}
         return F.transform(
             F.filter(places, lambda i: i.isNotNull()),
-            lambda i: F.struct(i.alias("position"), *(F.get(words, i + by).alias(name) for name, by in near.items())),
+            lambda i: F.struct(i.alias("position"), named(words, i).alias("named"), *(F.get(words, i + by).alias(name) for name, by in near.items())),
         )
 
     found = docs.select(
@@ -40,15 +51,16 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("path"),
         F.inline(once(F.split(F.coalesce("text", F.lit("")), r"\s+"), long_words)),
     ).fillna("", ["near", "far", "after"])
-    value = F.regexp_extract("word", r"([A-Za-z0-9+/_-]+={0,2})[^A-Za-z0-9+/_=-]*$", 1)
+    keys, values = (F.regexp_extract_all("word", F.lit(_VALUE), F.lit(group)) for group in (1, 2))
+    named_here = F.col("key").rlike(_NAME + "$") | (F.col("named") & (F.col("key") == ""))
     return (
-        found.withColumn("value", value)
-        .where(F.length("value") >= LEAST_LENGTH)
+        found.select("*", F.inline(F.arrays_zip(keys.alias("key"), values.alias("value"))))
+        .where((F.length("value") >= LEAST_LENGTH) | (named_here & (F.length("value") >= LEAST_NAMED)))
         .select(
             "doc_id",
             "path",
             "position",
-            F.lower(F.regexp_extract("word", r"^\W*(\w+)[=:]", 1)).alias("key"),
+            F.lower("key").alias("key"),
             "value",
             F.lower(F.when(F.col("near").rlike(r"^\W*$"), F.col("far")).otherwise(F.col("near"))).alias("before"),
             F.lower("after").alias("after"),

@@ -92,6 +92,14 @@ def test_secrets_are_told_from_harmless_strings(spark):
     assert find_secrets(docs, labelled.limit(0), words).where("probability is not null or not secret").count() == 0
 
 
+def test_every_string_of_a_word_is_a_candidate(spark):
+    key = "0123456789abcdef" * 2  # made-up credentials, here and below
+    texts = [f'{{"token":"{key}","user":"bob"}}', f"https://a.example/x?key={key}&q=x", "password=hunter22", "password: hunter22", "a plain word"]
+    docs = spark.createDataFrame([(i, text, "") for i, text in enumerate(texts)], "doc_id long, text string, path string")
+    found = {(r.doc_id, r.key, r.value) for r in candidates(docs).collect()}
+    assert found == {(0, "token", key), (1, "key", key), (2, "password", "hunter22"), (3, "", "hunter22")}
+
+
 def test_quality_on_held_out_documents(spark):
     source = random.Random(5)
     good = lambda: " ".join("".join(source.choices("abcdeilnorst", k=source.randint(2, 8))) for _ in range(60))
