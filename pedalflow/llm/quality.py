@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,32 +25,48 @@ SURE = 0.98
 #: Documents below this probability of good quality are rejected.
 LEAST_QUALITY = 0.3
 VIEWS = ("content", "metadata")
+#: Numbers that the words of a text are hashed to.
+WORD_SLOTS = 1 << 15
+#: Weight of the shape of a text, so that its few figures count beside thousands of words.
+SHAPE_WEIGHT = 10.0
 
 
-def describe_text(text: bytes | None) -> np.ndarray:
-    """Shares of the 128 ASCII characters and of other bytes, distinct words and lines, and word length."""
-    text = text or b""
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    words, lines = text.split(), text.split(b"\n")
+def describe_text(text: str | None) -> tuple[int, int, list[int], list[float]]:
+    """A sparse vector, in the fields that Spark stores one in: which words occur anywhere in the text, hashed, then its shape.
+
+    The shape is the shares of the 128 ASCII characters and of other bytes,
+    distinct words and lines, and word length.
+    """
+    text = text or ""
+    content = text.encode()
+    counts = np.bincount(np.frombuffer(content, np.uint8), minlength=256)
+    words, lines = content.split(), content.split(b"\n")
     shape = [
-        counts[128:].sum() / max(1, len(text)),
+        *np.sqrt(counts[:128] / max(1, len(content))),
+        counts[128:].sum() / max(1, len(content)),
         len(set(words)) / max(1, len(words)),
         len(set(lines)) / len(lines),
-        np.log1p(len(text) / max(1, len(words))),
+        np.log1p(len(content) / max(1, len(words))),
     ]
-    return np.concatenate([np.sqrt(counts[:128] / max(1, len(text))), shape])
+    slots = sorted({crc32(word.encode()) % WORD_SLOTS for word in set(re.findall(r"\w+", text.lower()))})
+    places = [*slots, *range(WORD_SLOTS, WORD_SLOTS + len(shape))]
+    return 0, WORD_SLOTS + len(shape), places, [1.0] * len(slots) + [SHAPE_WEIGHT * float(x) for x in shape]
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """doc_id with a vector for each view: ``content`` from the text, ``metadata`` from language, source and size."""
+    """doc_id with a vector for each view: ``content`` from the text, ``metadata`` from language, source and size.
+
+    The content holds all words of the text, as a few insults make a document
+    toxic that is normal prose otherwise.
+    """
 
-    def describe(texts: pd.Series) -> pd.Series:
-        return pd.Series([describe_text(text) for text in texts])
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(describe_text, texts), columns=["type", "size", "indices", "values"])
 
-    content = F.pandas_udf(describe, "array<double>")(F.col("text").cast("binary"))
+    content = F.pandas_udf(describe, VectorUDT())("text")
     rows = docs.select(
         "doc_id",
-        array_to_vector(content).alias("content"),
+        content.alias("content"),
         F.coalesce("lang", F.lit("unknown")).alias("lang"),
         F.coalesce("source", F.lit("unknown")).alias("source"),
         F.log1p(F.coalesce(F.length("text"), F.lit(0)).cast("double")).alias("size"),
@@ -61,7 +79,9 @@ def _features(docs: DataFrame) -> DataFrame:
 def _fit(rows: DataFrame, view: str):
     """A classifier on one view; its score is the log odds."""
     learner = LogisticRegression(
-        featuresCol=view, labelCol="label", regParam=1e-4, maxIter=40,
+        featuresCol=view, labelCol="label", maxIter=40,
+        # words keep their scale: divided by their deviation, the rarest ones would count most
+        standardization=view != "content", regParam=1e-3 if view == "content" else 1e-4,
         rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_probability", predictionCol=f"{view}_label",
     )
     return learner.fit(rows)
@@ -83,6 +103,15 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(part).limit(most)
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    """doc_id and label: 0 for documents of bad quality and for toxic ones, 1 for other good ones."""
+    bad = F.col("quality") == 0
+    if "toxic" in labels.columns:
+        bad |= F.col("toxic") == 1
+    label = F.when(bad, 0.0).when(F.col("quality") == 1, 1.0)
+    return labels.select("doc_id", label.alias("label")).where("label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+
+
 def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     """Fit both views and their combination; None if the labels don't hold both good and bad documents.
 
@@ -91,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     from that too.  A last small model, fitted on labelled documents that the
     views didn't learn from, calibrates their log odds and combines them.
     """
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label"))
+    known = _known(labels)
     chosen = _sample(known, LABELLED_ROWS)
     pool = _sample(docs.select("doc_id").join(known, "doc_id", "left_anti"), POOL_ROWS).withColumn(
         "label", F.lit(None).cast("double")
@@ -123,8 +152,9 @@ def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Probability that each document is of good quality, and whether it is accepted.
 
-    ``docs`` has doc_id, text, lang and source; ``labels`` has doc_id and quality
-    (1 good, 0 bad) for some of them.  Returns doc_id, quality and accepted for
+    ``docs`` has doc_id, text, lang and source; ``labels`` has doc_id, quality
+    (1 good, 0 bad) and, if known, toxic (1 or 0) for some of them.  Toxic
+    documents count as bad, however well they are written.  Returns doc_id, quality and accepted for
     every row.  Training uses samples of bounded size; every document is scored.
 
     Null counts as an empty text and as an unknown language or source.  Texts

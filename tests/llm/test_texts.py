@@ -112,6 +112,17 @@ def test_quality_on_held_out_documents(spark):
     assert score_quality(docs, labels.limit(0)).where("accepted").count() == len(rows)
 
 
+def test_toxic_documents_are_rejected_however_well_written(spark):
+    source = random.Random(6)
+    prose = lambda: ["".join(source.choices("abcdeilnorst", k=source.randint(2, 4))) for _ in range(60)]
+    insults = ["blockhead", "nitwit", "dimwit"]  # made-up documents
+    rows = [(i, " ".join(prose() + (insults if i % 3 == 0 else []) + prose()), "en", "s") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.accepted for r in score_quality(docs, labels).collect()}
+    assert sum(found[i] == (i % 3 > 0) for i in range(300, 600)) >= 285
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
