@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm.decontaminate import benchmark_hits
+from pedalflow.llm.divergence import source_divergence
 from pedalflow.llm.embedding_dedup import near_duplicate_vectors
 from pedalflow.llm.line_dedup import without_repeated_lines
 from pedalflow.llm.near_dedup import near_duplicates
@@ -113,3 +114,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality of each document, learned from the labelled ones."""
     return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of a language: the other sources by how much their words differ, and the terms that mark it."""
+    return source_divergence(_table(spark, folder, "documents"), least_documents=10, top=10).select(
+        "lang", "source", "part", "item", "value", "rank"
+    )

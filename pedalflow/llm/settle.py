@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,3 +21,10 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the shared folder, so a lost executor costs no recomputation."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`settled`, for wide or long frames: kept as compressed Parquet, of which later steps read only what they use."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
