@@ -15,6 +15,7 @@ from pedalflow.llm.line_dedup import without_repeated_lines
 from pedalflow.llm.near_dedup import near_duplicates
 from pedalflow.llm.personal_data import KINDS, personal_data
 from pedalflow.llm.quality import score_quality
+from pedalflow.llm.ranked_search import best_documents
 from pedalflow.llm.settle import ensure_checkpoint_dir
 from pedalflow.llm.substring_dedup import without_repeated_passages
 from pedalflow.llm.token_coding import decode_tokens, encode_texts, load_definition
@@ -121,3 +122,8 @@ def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
     return source_divergence(_table(spark, folder, "documents"), least_documents=10, top=10).select(
         "lang", "source", "part", "item", "value", "rank"
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
