@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalflow.llm.decontaminate import benchmark_hits
 from pedalflow.llm.divergence import source_divergence
 from pedalflow.llm.embedding_dedup import near_duplicate_vectors
+from pedalflow.llm.language_id import identify_languages
 from pedalflow.llm.line_dedup import without_repeated_lines
 from pedalflow.llm.near_dedup import near_duplicates
 from pedalflow.llm.personal_data import KINDS, personal_data
@@ -127,3 +128,12 @@ def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them; the others, chosen by doc_id, are held out."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    found = identify_languages(docs, docs.where("not held_out"))
+    return found.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1).select(
+        "doc_id", "held_out", "lang_pred", "score"
+    )
