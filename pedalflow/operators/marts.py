@@ -12,7 +12,7 @@ rows with a NULL start date, which the filters below do explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.bands import seconds_band
@@ -30,6 +30,8 @@ from pedalflow.operators.staging import STATION_COLUMNS
 
 MIN_VALID_S = 60
 MAX_VALID_S = 14400
+#: Months before the latest start date that the route table covers.
+ROUTE_MONTHS = 12
 
 
 def valid_trips(fact: DataFrame, min_s: int = MIN_VALID_S, max_s: int = MAX_VALID_S) -> DataFrame:
@@ -240,15 +242,16 @@ def gap_from_top_stations(top: DataFrame) -> DataFrame:
     )
 
 
-def route_popularity(fact: DataFrame, months: int = 12) -> DataFrame:
+def route_popularity(fact: DataFrame, months: int = ROUTE_MONTHS, latest: Column | None = None) -> DataFrame:
     """Trips per origin-destination pair, day and start hour over the last ``months``.
 
     The window ends at the latest start date of the whole fact (taken before the
     outlier filter) and starts the same day ``months`` earlier, clamped to the
     month's end; that can touch ``months + 1`` calendar months.  NULL station
     ids and names form their own groups.  The result is close to trip grain.
+    ``latest`` names the latest start date where ``fact`` holds only some months.
     """
-    latest = fact.select(F.max("trip_start")).scalar()
+    latest = fact.select(F.max("trip_start")).scalar() if latest is None else latest
     recent = valid_trips(fact).where(F.col("trip_start") >= F.add_months(latest, -months))
     # The areas are functions of the names, so they are derived per group after
     # the aggregation instead of per trip.

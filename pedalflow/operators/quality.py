@@ -96,15 +96,21 @@ def _with_memberships(df: DataFrame, checks: list[Check], value_sets: DataFrame
     return out
 
 
+RESULTS = (
+    "check_id long, suite string, expectation_type string, column string, element_count long, missing_count long,"
+    " missing_percent double, unexpected_count long, unexpected_percent double, mostly double, success boolean"
+)
+
+
 def evaluate_checks(df: DataFrame, checks: list[Check], value_sets: DataFrame | None = None) -> DataFrame:
     """One result row per check, all computed by one aggregate over ``df``.
 
     Columns: check_id, suite, expectation_type, column, element_count,
     missing_count, missing_percent, unexpected_count, unexpected_percent,
-    mostly, success.
+    mostly, success.  No rows without checks.
     """
     if not checks:
-        raise ValueError("no checks to evaluate")
+        return df.sparkSession.createDataFrame([], RESULTS)
     rows = _with_memberships(df, checks, value_sets)
     counters = [F.count(F.lit(1)).alias("_n")]
     for c in checks:

@@ -40,6 +40,11 @@ def dim_dates(stg_trips: DataFrame) -> DataFrame:
     dates = stg_trips.select(
         F.explode(F.array(F.to_date("start_date"), F.to_date("end_date"))).alias("date")
     ).distinct()
+    return calendar(dates)
+
+
+def calendar(dates: DataFrame) -> DataFrame:
+    """Dates (``date``) with their calendar parts."""
     return dates.select(
         "date",
         year_of("date").alias("year"),

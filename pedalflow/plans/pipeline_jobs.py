@@ -13,11 +13,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators import feed, marts, quality, staging, star
+from pedalflow.operators import feed, quality, staging, star
 from pedalflow.plans import refresh
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources import raw
-from pedalflow.sources.tables import file_version, read_table, warehouse_root
+from pedalflow.sources.tables import file_version, warehouse_root
 from pedalflow.streaming import feed_stream
 
 # Tolerances of the raw not-null report: station ids may be missing in up to 2% of rows.
@@ -182,15 +182,13 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- refresh pipeline ----------------------------------------------------------------
 
 
+def _load_raw(spark: SparkSession, data_dir: str, layout: refresh.Layout) -> DataFrame:
+    return refresh.raw_load(spark, raw.table_file(data_dir, raw.TRIPS), raw.table_file(data_dir, raw.STATIONS), layout)
+
+
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip and station exports of ``data_dir`` into the raw tables."""
-    layout = _layout(spark, data_dir, "load")
-    return refresh.raw_load(
-        spark,
-        raw.table_file(data_dir, raw.TRIPS),
-        raw.table_file(data_dir, raw.STATIONS),
-        layout,
-    )
+    return _load_raw(spark, data_dir, _layout(spark, data_dir, "load"))
 
 
 def export_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +211,7 @@ def analytics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     layout = _layout(spark, data_dir, "analytics_refresh")
     refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
-    fact = refresh.read_fact(spark, layout)
-    dims = read_table(spark, layout.star("dim_stations"))
-    return refresh.analytics_refresh(fact, dims, layout)
+    return refresh.analytics_refresh(spark, layout)
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,13 +226,37 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all tables, refresh them again with the feed merged in, and undo the second refresh."""
+    inp = Inputs(spark, data_dir)
+    layout = _layout(spark, data_dir, f"rollback-{uuid4().hex}")
+    refresh.refresh_tables(inp.raw_trips, inp.raw_stations, inp.checks, layout, "first")
+    good = layout.store(spark).latest()
+    refresh.refresh_tables(feed.merge_feed(inp.raw_trips, inp.feed), inp.raw_stations, inp.checks, layout, "second")
+    return refresh.undo_refresh(spark, layout, good)
+
+
 # --- export feed ------------------------------------------------------------------------
 
 
-def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw trips with the feed upserted by rental id, newest export winning."""
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from the raw trips, merge the feed, and list the rows that changed in each table."""
     inp = Inputs(spark, data_dir)
-    return feed.merge_feed(inp.raw_trips, inp.feed)
+    layout = _layout(spark, data_dir, "incremental")
+    _load_raw(spark, data_dir, layout)
+    refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
+    refresh.analytics_refresh(spark, layout)
+    return refresh.incremental_refresh(spark, inp.feed, inp.checks, layout, _new_run_id())
+
+
+def incremental_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with the feed upserted by rental id, newest export winning, as stored after the merge."""
+    layout = _layout(spark, data_dir, "merge")
+    _load_raw(spark, data_dir, layout)
+    draft = layout.store(spark).draft()
+    refresh.merge_trips(draft, Inputs(spark, data_dir).feed)
+    draft.publish()
+    return draft.read(raw.TRIPS)
 
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,12 +266,19 @@ def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily summaries after the feed merge, recomputing only the dates the merge touched."""
+    """Stored daily summaries after the feed merge, of which only the months that it touched are written anew."""
     inp = Inputs(spark, data_dir)
-    merged = feed.merge_feed(inp.raw_trips, inp.feed)
-    touched = feed.touched_start_dates(inp.raw_trips, inp.feed)
-    fact = star.build_fact(merged, inp.stg_stations)
-    return feed.refresh_daily(inp.daily, marts.valid_trips(fact), touched)
+    layout = _layout(spark, data_dir, "daily")
+    _load_raw(spark, data_dir, layout)
+    refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
+    draft = layout.store(spark).draft()
+    refresh.build_daily(draft)
+    months = refresh.merge_trips(draft, inp.feed)
+    refresh.merge_star(draft, months)
+    if months:
+        refresh.build_daily(draft, months)
+    draft.publish()
+    return draft.read("daily_summaries")
 
 
 def _feed_consumer(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, feed_stream.StreamStore]:

@@ -1,9 +1,9 @@
 """Table sinks and the shared storage folder.
 
-Stored tables are Parquet folders under a warehouse root.  Writes replace a
-table whole (``overwrite``) or replace only the partitions a run produced
-(dynamic partition overwrite), so a rerun or a restart after a failure never
-adds duplicate rows.  A plan never overwrites a path that it also reads.
+Stored tables lie under a warehouse root.  Writes replace a table whole, in one
+step that readers never see half done (see ``sources.store``), or replace only
+the partitions a run produced (dynamic partition overwrite), so a rerun or a
+restart after a failure never adds duplicate rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalflow.sources.store import Store
+
 WAREHOUSE_CONF = "spark.pedalflow.warehouse"
+TABLE = "table"  # name of the only table in a store of one
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,13 +57,17 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` whole and return it read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def overwrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` whole and return it read back; until it is complete readers find the old one."""
+    draft = Store(df.sparkSession, path).draft()
+    stored = draft.replace(TABLE, df)
+    draft.publish()
+    return stored
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`overwrite_table` stored at ``path``."""
+    return Store(spark, path).read(TABLE)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -77,14 +84,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed table (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -98,7 +97,3 @@ def file_version(spark: SparkSession, path: str) -> str | None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
     return None if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

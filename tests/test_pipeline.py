@@ -34,7 +34,7 @@ def test_raw_load_is_byte_for_byte_and_rerun_is_idempotent(spark, odd_dir, scrat
     first = _tables(refresh.raw_load(*args).withColumn("written", F.lit(True)))
     second = _tables(refresh.raw_load(*args).withColumn("written", F.lit(True)))
     assert first == second
-    stored = spark.read.parquet(layout.raw(raw.TRIPS))
+    stored = layout.store(spark).read(raw.TRIPS)
     src = Inputs(spark, odd_dir).raw_trips
     assert stored.exceptAll(src).count() == 0 and src.exceptAll(stored).count() == 0
 
@@ -45,10 +45,10 @@ def test_open_gate_refreshes_and_a_rerun_changes_nothing(spark, sf0001, scratch)
     args = (spark, raw.table_file(sf0001, raw.TRIPS), raw.table_file(sf0001, raw.STATIONS), checks, layout)
     first = _tables(refresh.scheduled_refresh(*args, run_id="r1"))
     assert all(w for w, _ in first.values()) and len(first) == 16
-    daily1 = spark.read.parquet(layout.analytics("daily_summaries")).collect()
+    daily1 = layout.store(spark).read("daily_summaries").collect()
     second = _tables(refresh.scheduled_refresh(*args, run_id="r2"))
     assert first == second
-    assert sorted(daily1) == sorted(spark.read.parquet(layout.analytics("daily_summaries")).collect())
+    assert sorted(daily1) == sorted(layout.store(spark).read("daily_summaries").collect())
     hist = refresh.read_history(spark, layout.history)
     assert hist.select("run_id").distinct().count() == 2
     assert hist.where("run_id = 'r1'").count() == hist.where("run_id = 'r2'").count()
@@ -58,7 +58,7 @@ def test_tables_rolled_up_from_stored_partials_equal_the_direct_reports(spark, o
     layout = _layout(scratch)
     inp = Inputs(spark, odd_dir)
     refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
-    refresh.analytics_refresh(refresh.read_fact(spark, layout), spark.read.parquet(layout.star("dim_stations")), layout)
+    refresh.analytics_refresh(spark, layout)
     rolled_up = [
         "daily_summaries",
         "weekly_summaries",
@@ -70,7 +70,7 @@ def test_tables_rolled_up_from_stored_partials_equal_the_direct_reports(spark, o
     ]
     for name in rolled_up:
         direct = getattr(marts, name)(inp.valid)
-        stored = spark.read.parquet(layout.analytics(name)).select(*direct.columns)
+        stored = layout.store(spark).read(name).select(*direct.columns)
         assert stored.count() > 0, name
         assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0, name
 
@@ -144,3 +144,14 @@ def test_each_adhoc_quality_run_stays_in_the_history(spark, sf001):
     before = runs()
     pipeline_jobs.raw_quality_report(spark, sf001)
     assert runs() == before + 1
+
+
+def test_undone_refresh_brings_back_all_tables(spark, sf0001, scratch):
+    inp, layout = Inputs(spark, sf0001), _layout(scratch)
+    refresh.refresh_tables(inp.raw_trips, inp.raw_stations, inp.checks, layout, "good")
+    good = layout.store(spark).latest()
+    refresh.refresh_tables(inp.raw_trips.limit(9), inp.raw_stations, inp.checks.limit(0), layout, "bad")
+    counts = {r.table_name: (r.undone_row_count, r.row_count) for r in refresh.undo_refresh(spark, layout, good).collect()}
+    assert counts["fact_trips"] == (9, inp.raw_trips.count()) and len(counts) == 16
+    assert refresh.read_history(spark, layout.history).where("run_id = 'bad'").count() == 0  # it had no checks
+    assert all(row is None for row, _ in [(r.row_count, r) for r in refresh.undo_refresh(spark, layout, 0).collect()])
