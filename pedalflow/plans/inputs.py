@@ -113,11 +113,3 @@ class Inputs:
     @cached_property
     def buckets(self) -> DataFrame:
         return dashboard.duration_buckets(self.hourly)
-
-    @cached_property
-    def flow(self) -> DataFrame:
-        return dashboard.hourly_net_flow(self.recent)
-
-    @cached_property
-    def utilization(self) -> DataFrame:
-        return dashboard.station_utilization(self.flow, self.static)

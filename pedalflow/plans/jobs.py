@@ -174,41 +174,41 @@ def area_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.area_kpis(Inputs(spark, data_dir).top)
 
 
-def top_stations_by_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_by_daily_traffic(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Top ten station names by all-time traffic per calendar day."""
     inp = Inputs(spark, data_dir)
-    return dashboard.top_stations_by_daily_traffic(inp.top, inp.daily)
+    return dashboard.top_stations_by_daily_traffic(inp.top, inp.daily, n)
 
 
-def top_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_areas(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The five busiest areas, lettered by rank."""
-    return dashboard.top_areas(Inputs(spark, data_dir).top)
+    return dashboard.top_areas(Inputs(spark, data_dir).top, n)
 
 
-def top_stations_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_per_area(spark: SparkSession, data_dir: str, n: int = 5, k: int = 5) -> DataFrame:
     """In each top area, the five busiest station-months with a map marker weight."""
-    return dashboard.top_stations_per_area(Inputs(spark, data_dir).top)
+    return dashboard.top_stations_per_area(Inputs(spark, data_dir).top, n, k)
 
 
-def top_areas_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_areas_centroid(spark: SparkSession, data_dir: str, n: int = 5, k: int = 5) -> DataFrame:
     """Mean position of the busiest station-months of the top areas."""
-    return dashboard.top_areas_centroid(Inputs(spark, data_dir).top)
+    return dashboard.top_areas_centroid(Inputs(spark, data_dir).top, n, k)
 
 
-def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_matrix(spark: SparkSession, data_dir: str, hour: int = 8, n: int = 10) -> DataFrame:
     """Origin-destination counts at 8 o'clock among the top origins and destinations, zero-filled."""
-    return dashboard.route_matrix(Inputs(spark, data_dir).routes)
+    return dashboard.route_matrix(Inputs(spark, data_dir).routes, hour, n)
 
 
-def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_months(spark: SparkSession, data_dir: str, n: int = 12, year_month: int | None = None) -> DataFrame:
     """Route rows of the last twelve year-months present."""
-    return Inputs(spark, data_dir).recent
+    return dashboard.recent_months(Inputs(spark, data_dir).routes, n, year_month)
 
 
-def least_used_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_used_stations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten stations with docks with the least recent traffic."""
     inp = Inputs(spark, data_dir)
-    return dashboard.least_used_stations(inp.recent, inp.static)
+    return dashboard.least_used_stations(inp.recent, inp.static, n)
 
 
 def duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +226,9 @@ def top_duration_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_duration_year(Inputs(spark, data_dir).buckets)
 
 
-def duration_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_band_share(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Share of hourly buckets in six right-closed duration bands."""
-    return dashboard.duration_band_share(Inputs(spark, data_dir).buckets)
+    return dashboard.duration_band_share(Inputs(spark, data_dir).buckets, year)
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,24 +241,34 @@ def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.duration_by_hour(Inputs(spark, data_dir).buckets)
 
 
-def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flow(inp: Inputs, hour: int, year_month: int | None) -> DataFrame:
+    """Hourly flows of the recent months, or of a chosen one such as 202408."""
+    recent = inp.recent if year_month is None else dashboard.recent_months(inp.routes, year_month=year_month)
+    return dashboard.hourly_net_flow(recent, hour)
+
+
+def _utilization(inp: Inputs, hour: int, year_month: int | None) -> DataFrame:
+    return dashboard.station_utilization(_flow(inp, hour, year_month), inp.static)
+
+
+def hourly_net_flow(spark: SparkSession, data_dir: str, hour: int = 8, year_month: int | None = None) -> DataFrame:
     """Per station name and day at 8 o'clock: arrivals, departures and net flow."""
-    return Inputs(spark, data_dir).flow
+    return _flow(Inputs(spark, data_dir), hour, year_month)
 
 
-def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_utilization(spark: SparkSession, data_dir: str, hour: int = 8, year_month: int | None = None) -> DataFrame:
     """Per station with docks: mean hourly inflow, outflow and net, and each per dock."""
-    return Inputs(spark, data_dir).utilization
+    return _utilization(Inputs(spark, data_dir), hour, year_month)
 
 
-def top_imbalanced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_imbalanced_stations(spark: SparkSession, data_dir: str, n: int = 10, hour: int = 8, year_month: int | None = None) -> DataFrame:
     """The ten stations with the largest absolute net utilisation per dock."""
-    return dashboard.top_imbalanced_stations(Inputs(spark, data_dir).utilization)
+    return dashboard.top_imbalanced_stations(_utilization(Inputs(spark, data_dir), hour, year_month), n)
 
 
-def top_utilized_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_utilized_stations(spark: SparkSession, data_dir: str, n: int = 10, hour: int = 8, year_month: int | None = None) -> DataFrame:
     """The ten stations with the highest total utilisation per dock."""
-    return dashboard.top_utilized_stations(Inputs(spark, data_dir).utilization)
+    return dashboard.top_utilized_stations(_utilization(Inputs(spark, data_dir), hour, year_month), n)
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,3 +367,14 @@ def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes taken from and brought to each station without a rental, per month."""
     return planning.bike_relocations(Inputs(spark, data_dir).fact)
+
+
+def station_stock_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to get through each day."""
+    inp = Inputs(spark, data_dir)
+    return planning.station_stock_need(inp.valid, inp.dim_stations)
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str, first_date: dt.date | None = None) -> DataFrame:
+    """Departures expected per station and hour for four weeks, beside those of the latest four weeks."""
+    return planning.station_demand_forecast(Inputs(spark, data_dir).valid, first_date)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators import feed, quality, staging, star
 from pedalflow.plans import refresh
+from pedalflow.plans.dashboard_tables import Choices, write_dashboard
 from pedalflow.plans.inputs import Inputs
 from pedalflow.sources import raw
 from pedalflow.sources.tables import file_version, warehouse_root
@@ -200,6 +201,12 @@ def export_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the source tables into the raw tables through Avro shards."""
+    inp = Inputs(spark, data_dir)
+    return refresh.raw_transfer({raw.TRIPS: inp.raw_trips, raw.STATIONS: inp.raw_stations}, _layout(spark, data_dir, "transfer"))
+
+
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw tables and write the station and date dimensions and the trip fact."""
     inp = Inputs(spark, data_dir)
@@ -236,6 +243,27 @@ def refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.undo_refresh(spark, layout, good)
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    hour: int = 8,
+    year_month: int | None = None,
+    year: int | None = None,
+    n_stations: int = 10,
+    n_areas: int = 5,
+) -> DataFrame:
+    """Build the analytics tables, then the dashboard's tables for the user's choices.
+
+    ``year_month`` is a number such as 202408; without it and ``year`` the
+    latest twelve months and all years are shown.
+    """
+    inp = Inputs(spark, data_dir)
+    layout = _layout(spark, data_dir, "dashboard")
+    refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
+    refresh.analytics_refresh(spark, layout)
+    return write_dashboard(layout.store(spark), Choices(hour, year_month, year, n_stations, n_areas))
+
+
 # --- export feed ------------------------------------------------------------------------
 
 

@@ -17,22 +17,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from pedalflow.operators import feed, marts, quality, staging, star
+from pedalflow.plans.together import together
 from pedalflow.sources import interchange, schemas
 from pedalflow.sources.store import PART, Draft, Store
 from pedalflow.sources.tables import replace_partitions
 
-T = TypeVar("T")
-
 RAW_TABLES = ("cycle_hire_raw", "cycle_stations_raw")
 STAR_TABLES = ("dim_stations", "dim_dates", "fact_trips")
 ANALYTICS_TABLES = (
@@ -105,15 +103,9 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS)
 
 
-def _together(*steps: Callable[[], T]) -> list[T]:
-    """Run steps that don't need each other at the same time, so that small tables don't wait in line."""
-    with ThreadPoolExecutor(8) as pool:
-        return [running.result() for running in [pool.submit(step) for step in steps]]
-
-
 def _row_counts(draft: Draft, names: Iterable[str]) -> list[int | None]:
     """Rows of each table; None for one that doesn't exist."""
-    return _together(*[lambda name=name: draft.read(name).count() if name in draft else None for name in names])
+    return together(*[lambda name=name: draft.read(name).count() if name in draft else None for name in names])
 
 
 # --- load and export ---------------------------------------------------------
@@ -190,6 +182,29 @@ def export_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], layout:
     return spark.createDataFrame(rows, schema)
 
 
+def raw_transfer(sources: dict[str, DataFrame], layout: Layout) -> DataFrame:
+    """Copy tables into the raw tables through Avro shards: extract and load as one job.
+
+    Each run exports to folders of its own, so shards that an earlier run left
+    behind are never loaded, and a half-finished export is never mistaken for a
+    whole one.  The schema comes from the shards.  The staged files are removed
+    once the tables are in place.  Returns for each table the rows of the source
+    and of the target.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    run, draft = uuid4().hex, layout.store(spark).draft()
+    staged = {name: os.path.join(layout.export(name), run) for name in sources}
+    for name, source in sources.items():
+        interchange.export_table(source, staged[name])
+        loaded = interchange.load_export(spark, staged[name])
+        draft.replace(name, _raw_parts(loaded) if name == RAW_TABLES[0] else loaded)
+    draft.publish()
+    for folder in staged.values():
+        interchange.remove_export(spark, folder)
+    rows = zip(sources, together(*[source.count for source in sources.values()]), _row_counts(draft, sources))
+    return spark.createDataFrame(list(rows), "table_name string, source_rows long, loaded_rows long")
+
+
 # --- star ------------------------------------------------------------------------
 
 
@@ -267,7 +282,7 @@ def _build_analytics(draft: Draft, months: set[str] | None = None) -> None:
     }
     if months is None:
         draft.replace("station_static", marts.station_static(stations))
-    _together(
+    together(
         lambda: _build_routes(draft, months),
         *[partial(draft.replace, name, _by_year(rows), _years(months)) for name, rows in rolled_up.items()],
     )
@@ -530,7 +545,7 @@ def incremental_refresh(
         behind = None if counted is None else {m for m, _ in set(counted.items()) ^ set(draft.parts("fact_trips").items())}
         if behind is None or behind:
             _build_analytics(draft, behind)
-    changes = _together(*[partial(_compare, draft, name) for name in TRIP_TABLES])
+    changes = together(*[partial(_compare, draft, name) for name in TRIP_TABLES])
     rows = [(name, count, *change) for name, count, change in zip(TRIP_TABLES, _row_counts(draft, TRIP_TABLES), changes)]
     draft.publish()
     return spark.createDataFrame(rows, "table_name string, row_count long, rows_removed long, rows_added long")

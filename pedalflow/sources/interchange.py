@@ -37,3 +37,9 @@ def shard_count(spark: SparkSession, path: str) -> int:
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sum(1 for st in fs.listStatus(folder) if st.getPath().getName().endswith(".avro"))
+
+
+def remove_export(spark: SparkSession, path: str) -> None:
+    """Delete an export folder that this run wrote."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

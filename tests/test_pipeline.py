@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pedalflow.operators import marts, quality
 from pedalflow.plans import pipeline_jobs, refresh
 from pedalflow.plans.inputs import Inputs
-from pedalflow.sources import raw, schemas
+from pedalflow.sources import interchange, raw, schemas
 
 
 def _layout(scratch):
@@ -155,3 +155,18 @@ def test_undone_refresh_brings_back_all_tables(spark, sf0001, scratch):
     assert counts["fact_trips"] == (9, inp.raw_trips.count()) and len(counts) == 16
     assert refresh.read_history(spark, layout.history).where("run_id = 'bad'").count() == 0  # it had no checks
     assert all(row is None for row, _ in [(r.row_count, r) for r in refresh.undo_refresh(spark, layout, 0).collect()])
+
+
+def test_transfer_ignores_shards_left_behind(spark, odd_dir, scratch):
+    inp, layout = Inputs(spark, odd_dir), _layout(scratch)
+    stale = os.path.join(layout.export(raw.TRIPS), "stopped-run")
+    interchange.export_table(inp.raw_trips, stale)
+    sources = {raw.TRIPS: inp.raw_trips, raw.STATIONS: inp.raw_stations}
+    for _ in range(2):
+        counts = {r.table_name: (r.source_rows, r.loaded_rows) for r in refresh.raw_transfer(sources, layout).collect()}
+        assert counts == {name: (df.count(), df.count()) for name, df in sources.items()}
+    for name, source in sources.items():
+        stored = layout.store(spark).read(name)
+        assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in source.schema]
+        assert stored.exceptAll(source).count() == source.exceptAll(stored).count() == 0
+    assert os.listdir(layout.export(raw.TRIPS)) == ["stopped-run"]
