@@ -17,7 +17,7 @@ from pedalflow.llm.near_dedup import near_duplicates
 from pedalflow.llm.personal_data import KINDS, personal_data
 from pedalflow.llm.quality import score_quality
 from pedalflow.llm.ranked_search import best_documents
-from pedalflow.llm.settle import ensure_checkpoint_dir
+from pedalflow.llm.settle import ensure_checkpoint_dir, stored
 from pedalflow.llm.substring_dedup import without_repeated_passages
 from pedalflow.llm.token_coding import decode_tokens, encode_texts, load_definition
 from pedalflow.llm.web_archives import read_archives, write_archives
@@ -55,7 +55,8 @@ def token_coding(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of each document, with digests of the token ids and of the text decoded from them."""
     definition = load_definition(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     encoded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), definition)
-    return decode_tokens(encoded.drop("text"), definition).select(
+    tokens = stored(encoded.drop("text"))  # so that no task holds both coders at once
+    return decode_tokens(tokens, definition).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
