@@ -120,10 +120,12 @@ def train(docs: DataFrame) -> tuple[ByteNetwork, list[str]] | None:
     languages by a hash of the text, so a rare language is learned like others.
     """
     known = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    # About twice the documents needed of each language, so that none fills a task when they take turns.
+    share = docs.groupBy("lang").agg((F.lit(2.0 * TRAINING_DOCUMENTS) / F.count("*")).alias("share"))
+    hashed = known.select("lang", F.xxhash64("text").alias("hash")).join(share, "lang")
+    drawn = hashed.where(F.pmod("hash", F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "hash").distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    hashed = known.select("lang", F.xxhash64("text").alias("hash"))
-    chosen = hashed.withColumn("turn", turn).where(F.col("turn") <= TRAINING_DOCUMENTS).orderBy("turn", "hash").limit(TRAINING_DOCUMENTS)
-    chosen = chosen.select("lang", "hash").distinct()
+    chosen = drawn.withColumn("turn", turn).orderBy("turn", "hash").limit(TRAINING_DOCUMENTS).select("lang", "hash")
     texts = (
         known.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "hash"])  # TRAINING_DOCUMENTS rows
         .dropDuplicates(["lang", "hash"]).select("lang", F.col("text").cast("binary").alias("text"))
