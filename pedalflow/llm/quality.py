@@ -31,7 +31,7 @@ WORD_SLOTS = 1 << 15
 SHAPE_WEIGHT = 10.0
 
 
-def describe_text(text: str | None) -> tuple[int, int, list[int], list[float]]:
+def describe_text(text: str | None) -> tuple[int, int, np.ndarray, np.ndarray]:
     """A sparse vector, in the fields that Spark stores one in: which words occur anywhere in the text, hashed, then its shape.
 
     The shape is the shares of the 128 ASCII characters and of other bytes,
@@ -49,8 +49,8 @@ def describe_text(text: str | None) -> tuple[int, int, list[int], list[float]]:
         np.log1p(len(content) / max(1, len(words))),
     ]
     slots = sorted({crc32(word.encode()) % WORD_SLOTS for word in set(re.findall(r"\w+", text.lower()))})
-    places = [*slots, *range(WORD_SLOTS, WORD_SLOTS + len(shape))]
-    return 0, WORD_SLOTS + len(shape), places, [1.0] * len(slots) + [SHAPE_WEIGHT * float(x) for x in shape]
+    places = np.array([*slots, *range(WORD_SLOTS, WORD_SLOTS + len(shape))], np.int32)
+    return 0, WORD_SLOTS + len(shape), places, np.append(np.ones(len(slots)), SHAPE_WEIGHT * np.array(shape))
 
 
 def _features(docs: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
         "label", F.lit(None).cast("double")
     )
     training = docs.join(F.broadcast(chosen.unionByName(pool)), "doc_id")  # at most LABELLED_ROWS + POOL_ROWS
-    rows = settled(_features(training).join(F.broadcast(chosen), "doc_id", "left").coalesce(4))
+    rows = settled(_features(training).join(F.broadcast(chosen), "doc_id", "left").repartition(4))  # moves the chosen rows only
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     taught, test = rows.where(F.col("label").isNotNull() & ~held_out), rows.where(F.col("label").isNotNull() & held_out)
     if min(taught.select("label").distinct().count(), test.select("label").distinct().count()) < 2:
