@@ -101,7 +101,7 @@ def train_filter(labelled: DataFrame, runs: list[str]) -> PipelineModel | None:
     rows = labelled.where("secret is not null")
     share = min(1.0, TRAINING_ROWS / max(1, rows.count()))
     chosen = F.pmod(F.xxhash64("doc_id", "position"), F.lit(1_000_000)) < int(1_000_000 * share)
-    training = settled(_described(rows.where(chosen), runs).withColumn("label", F.col("secret").cast("double")).coalesce(4))
+    training = settled(_described(rows.where(chosen), runs).withColumn("label", F.col("secret").cast("double")).repartition(4))  # moves the chosen rows only
     if training.select("label").distinct().count() < 2:
         return None
     return Pipeline(
