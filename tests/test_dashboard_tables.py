@@ -1,7 +1,9 @@
 """The stored dashboard tables equal their reports' reference SQL, for the usual choices and for others."""
 
+import os
 import re
 
+import pytest
 from helpers import assert_same_rows, duckdb_rows
 
 from pedalflow.operators.reference_sql import reference_sql
@@ -10,11 +12,16 @@ from pedalflow.plans.dashboard_tables import Choices, write_dashboard
 from pedalflow.plans.inputs import Inputs
 
 
-def test_tables_follow_the_choices(spark, odd_dir, scratch):
-    inp, layout = Inputs(spark, odd_dir), refresh.Layout(scratch)
+@pytest.fixture(scope="module")
+def store(spark, data_root, tmp_path_factory):
+    inp = Inputs(spark, os.path.join(data_root, "odd"))
+    layout = refresh.Layout(str(tmp_path_factory.mktemp("dashboard")))
     refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
     refresh.analytics_refresh(spark, layout)
-    store = layout.store(spark)
+    return layout.store(spark)
+
+
+def test_tables_follow_the_choices(odd_dir, store):
     for chosen in (Choices(), Choices(hour=17)):
         report = {r.table_name: r.row_count for r in write_dashboard(store, chosen).collect()}
         assert len(report) == 21
@@ -26,11 +33,7 @@ def test_tables_follow_the_choices(spark, odd_dir, scratch):
             assert_same_rows(stored, expected, name)
 
 
-def test_one_year_one_month_and_fewer_rows(spark, odd_dir, scratch):
-    inp, layout = Inputs(spark, odd_dir), refresh.Layout(scratch)
-    refresh.star_build(inp.raw_trips, inp.raw_stations, layout)
-    refresh.analytics_refresh(spark, layout)
-    store = layout.store(spark)
+def test_one_year_one_month_and_fewer_rows(store):
     report = {r.table_name: r.row_count for r in write_dashboard(store, Choices(year_month=202408, year=2020, n_stations=3, n_areas=2)).collect()}
     assert report["top_areas"] == 2 and report["top_stations_by_daily_traffic"] == report["least_used_stations"] == 3
     buckets = store.read("hourly_counts").where("year = 2020 and avg_duration_minutes > 0 and avg_duration_minutes <= 60").count()

@@ -7,6 +7,10 @@ from pedalflow.plans import refresh
 from pedalflow.plans.inputs import Inputs
 
 
+# A few months are enough, and each month is a file.
+RECENT = "start_date is null or start_date >= unix_micros(timestamp'2024-04-01')"
+
+
 def build(inp, trips, layout):
     draft = layout.store(inp.spark).draft()
     refresh._load(draft, trips, inp.raw_stations)
@@ -22,12 +26,13 @@ def rows(df):
 
 def test_merge_equals_a_full_rebuild(spark, sf0001, scratch):
     inp = Inputs(spark, sf0001)
+    trips, exports = inp.raw_trips.where(RECENT), inp.feed.where(RECENT)
     layout = refresh.Layout(f"{scratch}/merged")
-    store = build(inp, inp.raw_trips, layout)
+    store = build(inp, trips, layout)
     before = store.version()
-    report = {r.table_name: r for r in refresh.incremental_refresh(spark, inp.feed, inp.checks, layout, "a").collect()}
+    report = {r.table_name: r for r in refresh.incremental_refresh(spark, exports, inp.checks, layout, "a").collect()}
     assert list(report) == list(refresh.TRIP_TABLES)
-    full = build(inp, feed.merge_feed(inp.raw_trips, inp.feed), refresh.Layout(f"{scratch}/full"))
+    full = build(inp, feed.merge_feed(trips, exports), refresh.Layout(f"{scratch}/full"))
     for name, found in report.items():
         old, merged = rows(store.read(name, before)), rows(store.read(name))
         assert merged == rows(full.read(name)), name
@@ -36,7 +41,7 @@ def test_merge_equals_a_full_rebuild(spark, sf0001, scratch):
     after = store.version()
     for name in ("cycle_hire_raw", "fact_trips"):
         assert set(before.tables[name].parts.items()) & set(after.tables[name].parts.items()), name
-    again = refresh.incremental_refresh(spark, inp.feed, inp.checks, layout, "b").collect()
+    again = refresh.incremental_refresh(spark, exports, inp.checks, layout, "b").collect()
     assert {(r.rows_removed, r.rows_added) for r in again} == {(0, 0)}
     assert all(store.version().tables[name] == after.tables[name] for name in refresh.TRIP_TABLES)
     assert refresh.read_history(spark, layout.history).select("run_id").distinct().count() == 2
@@ -44,12 +49,13 @@ def test_merge_equals_a_full_rebuild(spark, sf0001, scratch):
 
 def test_months_merged_behind_a_closed_gate_are_made_up_for(spark, odd_dir, scratch):
     inp = Inputs(spark, odd_dir)
+    trips, exports = inp.raw_trips.where(RECENT), inp.feed.where(RECENT)
     layout = refresh.Layout(f"{scratch}/merged")
-    store = build(inp, inp.raw_trips, layout)
+    store = build(inp, trips, layout)
     before = {name: rows(store.read(name)) for name in refresh.TRIP_TABLES}
-    refresh.incremental_refresh(spark, inp.feed, inp.checks, layout, "closed")  # too many rows without a station
+    refresh.incremental_refresh(spark, exports, inp.checks, layout, "closed")  # too many rows without a station
     for name in refresh.TRIP_TABLES:
         assert (rows(store.read(name)) == before[name]) == (name in refresh.ANALYTICS_TABLES), name
-    refresh.incremental_refresh(spark, inp.feed, inp.checks.limit(0), layout, "open")
-    full = build(inp, feed.merge_feed(inp.raw_trips, inp.feed), refresh.Layout(f"{scratch}/full"))
+    refresh.incremental_refresh(spark, exports, inp.checks.limit(0), layout, "open")
+    full = build(inp, feed.merge_feed(trips, exports), refresh.Layout(f"{scratch}/full"))
     assert all(rows(store.read(name)) == rows(full.read(name)) for name in refresh.TRIP_TABLES)
