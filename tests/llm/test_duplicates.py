@@ -109,30 +109,65 @@ def test_repeated_passages_without_rows_or_ids(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string"), 20).count() == 0
 
 
+def lines_left(spark, texts: dict[int, str]) -> dict[int, str]:
+    return {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+
+
 def test_repeated_lines_go_and_all_others_stay(spark):
     passage = [f"line {i} of a shared passage" for i in range(40)]
     rows = [
         (1, "\n".join(["first", *passage, "end"])),
         (2, "\n".join(["other", "start", *passage, "and", "end"])),
         (3, "only\ntwo"), (4, None), (5, ""), (None, "\n".join(passage)), (6, "\n".join(f"{i}" for i in range(20_000))),
+        (7, "\n" * 5_000), (8, "\n" * 5_000),
     ]
-    found = {r.doc_id: r for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    docs = spark.createDataFrame([(*row, "x", row[0]) for row in rows], "doc_id long, text string, n_lines string, version long")
+    found = {r.doc_id: r for r in without_repeated_lines(docs.union(docs.where("doc_id = 3"))).collect()}
     given = dict(rows)
-    assert all(found[i].text == given[i] and found[i].n_removed == 0 for i in (1, 3, 4, 5, 6, None))
+    assert all(found[i].text == given[i] and found[i].n_removed == 0 for i in given if i != 2)
+    assert all(found[i].version == i for i in given) and found[4].n_lines == 0 and found[5].n_lines == 1
     left = found[2].text.split("\n")
-    assert {"other", "start", "and"} <= set(left) and len(left) == 44 - found[2].n_removed <= 24
-
-
-def test_short_repeated_passages_go_whole(spark):
-    rows = []
-    for size in range(2, 9):
-        for copy in range(2):
-            shared = [f"shared {size} {i}" for i in range(size)]
-            rows.append((10 * size + copy, "\n".join([f"start {size} {copy}", *shared, f"end {size} {copy}"])))
-    rows.append((200, "same\nsame\nsame"))
-    found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert all(found[10 * size] == dict(rows)[10 * size] for size in range(2, 9)) and found[200] == "same\nsame\nsame"
-    assert all(found[10 * size + 1] == f"start {size} 1\nend {size} 1" for size in range(2, 9))
+    assert {"other", "start", "and", "end"} >= set(left) - {passage[0], passage[-1]} >= {"other", "start", "and"}
+    assert found[2].n_lines == 44 and len(left) == 44 - found[2].n_removed
+    assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_with_another_text_are_cut_where_their_own_lines_repeat(spark):
+    passage = "\n".join(f"line {i} of a passage that several rows share" for i in range(8))
+    rows = [(1, passage), (2, f"start\n{passage}"), (2, "a text of its own\nwith two lines"), (2, f"start\n{passage}")]
+    found = [r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(found) == sorted([passage, "start", "start", rows[2][1]])
+
+
+def test_code_keeps_its_brackets_and_blank_lines(spark):
+    code = lambda name: f"int {name}(int {name}_a) {{\n  if ({name}_a) {{\n    {name}_b();\n  }}\n}}\n\n\nint {name}_end;\n}}\n\n"
+    texts = {i: code(name) for i, name in enumerate(["open", "close", "send", "fetch"])}
+    assert lines_left(spark, texts) == texts
+
+
+def test_repeated_lines_against_direct_comparison(spark):
+    """Passages of two to eight lines and over fifty words: nothing else goes, and at least nine in ten go whole."""
+    source = random.Random(7)
+    sentence = lambda words: " ".join("".join(source.choices("abcdefgh", k=source.randint(1, 8))) for _ in range(words))
+    shared = [[sentence(52 // size + source.randint(1, 6)) for _ in range(size)] for size in range(2, 9) for _ in range(12)]
+    texts = {}
+    for copy in range(3):
+        for i, passage in enumerate(shared):
+            around = [[sentence(source.randint(1, 12)) for _ in range(source.randint(0, 5))] for _ in range(2)]
+            texts[1000 * copy + i] = "\n".join([*around[0], *passage, *around[1]])
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        lines = text.split("\n")
+        pairs = [*zip(lines, lines[1:])]
+        gone = {k + d for k, pair in enumerate(pairs) if pair in seen for d in (0, 1)}
+        expected[i] = [line for k, line in enumerate(lines) if k not in gone]
+        seen.update(pairs)
+    found = {i: text.split("\n") if text else [] for i, text in lines_left(spark, texts).items()}
+    for i, lines in expected.items():
+        rest = iter(found[i])
+        assert all(line in rest for line in lines)
+    repeated = [i for i in texts if i >= 1000]
+    assert sum(found[i] == expected[i] for i in repeated) >= 0.9 * len(repeated)
 
 
 def test_vectors_equal_direct_comparison(spark, monkeypatch):
