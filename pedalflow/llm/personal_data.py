@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -20,15 +21,26 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
+def _mailbox(text: str, least: int, at: int) -> int:
+    """Where the mailbox before the @ at ``at`` starts, looking back no further than ``least``."""
+    size = 64
+    while True:
+        part = text[max(least, at - size) : at]
+        length = _MAILBOX_END.match(part[::-1]).end()
+        if length < size:
+            return at - length
+        size *= 4
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Mailbox, @ and a domain with a dot.  Starts from each @, so long words without one cost nothing."""
     end = 0
     for found in _DOMAIN.finditer(text):
         at = found.start()
-        mailbox = _MAILBOX_END.match(text[end:at][::-1]).end()
-        if mailbox:
+        start = _mailbox(text, end, at)
+        if start < at:
             end = found.end()
-            yield at - mailbox, end
+            yield start, end
 
 
 def _ips(text: str) -> Iterator[Span]:
@@ -67,9 +79,18 @@ SPELLED = {word: str(i) for i, word in enumerate("zero one two three four five s
 
 _NUMBER_WORD = rf"(?:{'|'.join(SPELLED)})"
 _BRACKETED = r"(?:(?<!\s)\s+)?[\[({{<]\s*{0}\s*[\])}}>]\s*"
-_ANY_DOT = rf"(?:\.|{_BRACKETED.format('dot')}|\s+dot\s+)"
+_HOST = r"[a-z0-9-]+(?:\.[a-z0-9-]+)*"
+#: A plain "at" before a plainly written host means an address only if the host ends in one of these.
+_DOMAINS = "com|org|net|edu|gov|info|biz|io|dev|uk|de|fr|nl|eu|ca|au|ch|jp"
+#: Words before "at" that aren't a mailbox: "look at example.com".
+_NOT_MAILBOXES = frozenset(
+    "a and are arrive arrived available be been buy download find found go here hosted is it live look looked looking "
+    "me meet met more now online or order page read see shop site start started stay stayed stop stopped that them "
+    "there this us visit was website were work worked works you".split()
+)
 _DISGUISES = re.compile(
-    rf"(?P<at>{_BRACKETED.format('at')}|(?<!\s)\s+at\s+(?=[a-z0-9-]+{_ANY_DOT}[a-z0-9-]))"
+    rf"(?P<at>{_BRACKETED.format('at')})"
+    rf"|(?P<said>(?<!\s)\s+at\s+(?={_HOST}(?:(?:{_BRACKETED.format('dot')}|\s+dot\s+)[a-z0-9-]|\.(?:{_DOMAINS})\b)))"
     rf"|(?P<dot>{_BRACKETED.format('dot')}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(?P<digits>\b{_NUMBER_WORD}(?:[ -]{_NUMBER_WORD})+\b)",
     re.IGNORECASE,
@@ -80,6 +101,11 @@ _HINTS = re.compile(
 )
 
 
+def _last_word(text: str, end: int) -> str:
+    """The word that ends at ``end``, in lower case, if it is a short one."""
+    return re.split(r"[^a-z0-9._%+-]", text[max(0, end - 20) : end].lower())[-1]
+
+
 @cache
 def _plain(char: str) -> str:
     """The ASCII character that ``char`` looks like, or itself: full-width forms, digits of any script, lookalikes."""
@@ -100,6 +126,8 @@ def normalise(text: str) -> tuple[str, list[Span]]:
     plain = text if text.isascii() else "".join(map(_plain, text))
     out, spans, done = [], [], 0
     for found in _DISGUISES.finditer(plain) if _HINTS.search(plain) else ():
+        if found["said"] and _last_word(plain, found.start()) in _NOT_MAILBOXES:
+            continue
         out.append(plain[done : found.start()])
         spans += ((i, i + 1) for i in range(done, found.start()))
         if found["digits"]:
@@ -107,7 +135,7 @@ def normalise(text: str) -> tuple[str, list[Span]]:
                 out.append(SPELLED[word[0].lower()])
                 spans.append((found.start() + word.start(), found.start() + word.end()))
         else:
-            out.append("@" if found["at"] else ".")
+            out.append("." if found["dot"] else "@")
             spans.append(found.span())
         done = found.end()
     out.append(plain[done:])
@@ -124,9 +152,11 @@ def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, i
         if bare != text:
             full = {kind: list(spans) for kind, spans in plain.items()}
             for kind, find in FINDERS.items():
+                starts = [start for start, _ in plain[kind]]
                 for start, end in find(bare):
                     span = places[start][0], places[end - 1][1]
-                    if not any(span[0] < b and a < span[1] for a, b in full[kind]):
+                    before = bisect_left(starts, span[1])  # plain spans that start before this one ends
+                    if not before or plain[kind][before - 1][1] <= span[0]:
                         full[kind].append(span)
     listed = lambda found: [(kind, *span) for kind in KINDS for span in sorted(found[kind])]
     return listed(plain), listed(full)

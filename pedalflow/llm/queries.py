@@ -90,9 +90,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     def page(column: str) -> Column:
         return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
 
+    lost = F.raise_error(F.concat(F.lit("unreadable archive: "), "file", F.lit(" "), "problem")).cast("boolean")
     return (
         read_archives(spark, path)
-        .where("problem is null")
+        .where(F.when(F.col("problem").isNull(), True).otherwise(lost))
         .select(
             page("record_id").alias("page_id"),
             "payload_bytes",

@@ -120,53 +120,85 @@ def _parse(data: bytes, start: int) -> tuple[dict, int]:
     }, end + 4
 
 
-def _unpacked(data: bytes, start: int) -> tuple[bytes, int]:
-    """The gzip member at ``start`` and where it ends; ValueError if it is damaged."""
+def _unpacked(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` holds, where it ends, and what is wrong with it: then it ends where unpacking stopped."""
     member, out, at = zlib.decompressobj(31), [], start
-    try:
-        while not member.eof and at < len(data):
-            out.append(member.decompress(data[at : at + 65536]))
-            at += 65536
-    except zlib.error as error:
-        raise ValueError("damaged compression") from error
-    if not member.eof:
-        raise ValueError("compression breaks off")
-    return b"".join(out), min(at, len(data)) - len(member.unused_data)
-
-
+    while not member.eof and at < len(data):
+        # near damage, small steps keep what was packed before it
+        for step in (65536, 256, 1):
+            state = member.copy()
+            try:
+                out.append(member.decompress(data[at : at + step]))
+                at += step
+                break
+            except zlib.error:
+                member = state
+        else:
+            return b"".join(out), at, "damaged compression"
+    end = min(at, len(data)) - len(member.unused_data)
+    return b"".join(out), end, None if member.eof else "compression breaks off"
+
+
+_VERSION = re.compile(rb"(?<![^\n])WARC/\d\.\d\r\n")
 _NEXT_START = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/\d\.\d\r\n")
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """Records of an archive file in order, and a row with ``problem`` for each stretch that can't be read.
-
-    After a failed check the search goes on at the next place that looks like a
-    member or a version line, until one holds a valid record.
-    """
+def _records(text: bytes) -> Iterator[dict]:
+    """Valid records of an unpacked member, and a row with ``problem`` for each stretch between them."""
     at, lost, problem = 0, None, None
-    while at < len(data):
+    while at < len(text):
         try:
-            if data.startswith(b"\x1f\x8b", at):
-                text, end = _unpacked(data, at)
-                records, inner = [], 0
-                while inner < len(text):
-                    fields, inner = _parse(text, inner)
-                    records.append(fields)
-            else:
-                fields, end = _parse(data, at)
-                records = [fields]
+            fields, end = _parse(text, at)
         except (ValueError, KeyError) as error:
             if lost is None:
                 lost, problem = at, str(error)
-            following = _NEXT_START.search(data, at + 1)
-            at = following.start() if following else len(data)
+            following = _VERSION.search(text, at + 1)
+            at = following.start() if following else len(text)
             continue
-        if lost is not None and records:
-            yield {"offset": lost, "length": at - lost, "problem": problem}
+        if lost is not None:
+            yield {"problem": f"{problem}, {at - lost} unpacked bytes from {lost}"}
             lost = None
-        yield from ({"offset": at, "length": end - at, **fields} for fields in records)
+        yield fields
         at = end
     if lost is not None:
+        yield {"problem": f"{problem}, {len(text) - lost} unpacked bytes from {lost}"}
+
+
+def salvage(data: bytes) -> Iterator[dict]:
+    """Records of an archive file in order, and a row with ``problem`` for each stretch that can't be read.
+
+    After a failed check the search goes on at the next place that looks like a
+    member or a version line, until one holds a valid record.  Within a member of
+    several records it goes on at the next version line, and records before the
+    place where unpacking fails are kept.  Offset and length are those of the
+    member in the file; gaps within it are named in ``problem``.
+    """
+    at, lost, problem = 0, None, None
+    while at < len(data):
+        if data.startswith(b"\x1f\x8b", at):
+            text, end, broken = _unpacked(data, at)
+            found = [{"offset": at, "length": end - at, **row} for row in _records(text)]
+            valid = any("record_id" in row for row in found)
+        else:
+            broken, found = None, []
+            try:
+                fields, end = _parse(data, at)
+                found, valid = [{"offset": at, "length": end - at, **fields}], True
+            except (ValueError, KeyError) as error:
+                broken, valid = str(error), False
+        if valid or not (broken or found):
+            if lost is not None and found:
+                yield {"offset": lost, "length": at - lost, "problem": problem}
+                lost = None
+            yield from found
+            at = end
+            if not broken:
+                continue
+        if lost is None:
+            lost, problem = at, broken or found[0]["problem"]
+        following = _NEXT_START.search(data, at + (not valid))
+        at = following.start() if following else len(data)
+    if lost is not None and lost < len(data):
         yield {"offset": lost, "length": len(data) - lost, "problem": problem}
 
 

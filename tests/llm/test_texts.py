@@ -73,6 +73,18 @@ def test_disguised_data_is_found_where_it_stands(text, kind, part):
     assert [(k, text[a:b]) for k, a, b in find_spans(text)[1]] == [(kind, part)]
 
 
+@pytest.mark.parametrize(
+    "text", ["she arrived at noon.then left", "look at example.com", "we met at polka dot org", "back at home.it was late"]
+)
+def test_harmless_texts_hold_no_addresses(text):
+    assert find_spans(text)[1] == []
+
+
+def test_many_signs_and_disguises_in_one_long_text():
+    assert find_spans(" @a.b" * 80_000)[1] == []
+    assert len(find_spans("joe (at) example.org, " * 5_000 + "x@y.org " * 5_000)[1]) == 10_000  # made-up addresses
+
+
 def test_personal_data_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a" * 1_000_000), (4, "9" * 200_000), (None, "a@b.c"), (5, "we met at noon, dot")]
     found = {r.doc_id: len(r.spans) for r in personal_data(spark.createDataFrame(rows, TEXTS)).collect()}
@@ -180,5 +192,24 @@ def test_damaged_archives_lose_only_the_damaged_records():
     gaps = [(r["offset"], r["length"]) for r in rows if "problem" in r]
     assert gaps == [(len(members[0]), len(broken)), (whole.index(b"junk"), 4), (len(whole) - len(members[4]) + 20, len(members[4]) - 20)]
     plain = [gzip.decompress(m) for m in members]
+    changed = gzip.compress(b"".join([*plain[:2], plain[2].replace(b"page 2", b"page x", 1), *plain[3:]]))
+    assert [r.get("record_id") for r in salvage(changed)] == ["<urn:page:0>", "<urn:page:1>", None, "<urn:page:3>", "<urn:page:4>"]
     rows = list(salvage(plain[0] + plain[1].replace(b"page 1", b"page x", 1) + plain[2]))
     assert [r.get("record_id") for r in rows] == ["<urn:page:0>", None, "<urn:page:2>"]
+
+
+def test_members_of_several_records_keep_those_before_the_damage():
+    from pedalflow.llm.web_archives import _record
+
+    source = random.Random(4)
+    page = lambda: "".join(source.choices("abcdefghijklmnop", k=3_000)).encode()
+    records = [gzip.decompress(_record(i, "u", page(), None, "2020-01-01T00:00:00Z")) for i in range(60)]
+    member, last = gzip.compress(b"".join(records)), _record(99, "u", b"last", None, "2020-01-01T00:00:00Z")
+    middle = len(member) // 2
+    damaged = member[:middle] + b"\xff" * 40 + member[middle + 40 :]  # deliberately corrupted
+    for data, end in ((damaged + last, ["<urn:page:99>"]), (member[:middle], []), (member[:-4], [])):
+        rows = list(salvage(data))
+        found = [r["record_id"] for r in rows if "record_id" in r]
+        least = 60 if data == member[:-4] else 25
+        assert found == [f"<urn:page:{i}>" for i in range(len(found) - len(end))] + end and len(found) >= least
+        assert least == 60 or any(r.get("problem") for r in rows)
