@@ -23,15 +23,10 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without groups of lines seen earlier; n_chars counts what is left."""
-    changed = without_repeated_lines(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left")).distinct()
-    left = F.coalesce("left", "text")
-    return (
-        docs.join(changed, "doc_id", "left")
-        .withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("left")).cast(docs.schema["n_chars"].dataType))
-        .withColumn("text", left)
-        .select(docs.columns)
-    )
+    """All documents, without passages of several lines seen earlier; n_chars counts what is left."""
+    left = without_repeated_lines(docs)
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
