@@ -22,8 +22,10 @@ LABELLED_ROWS, POOL_ROWS = 8_000, 8_000
 ROUNDS = 3
 #: A classifier passes on a label when it is at least this sure.
 SURE = 0.98
-#: Documents below this probability of good quality are rejected.
-LEAST_QUALITY = 0.3
+#: What a passed-on label counts beside a given one: a view can't tell what only the other one sees, such as insults.
+TOLD_WEIGHT = 0.05
+#: Share of good documents that may be rejected.  It sets the probability below which documents are rejected.
+GOOD_LOSS = 0.005
 VIEWS = ("content", "metadata")
 #: Numbers that the words of a text are hashed to.
 WORD_SLOTS = 1 << 15
@@ -79,7 +81,7 @@ def _features(docs: DataFrame) -> DataFrame:
 def _fit(rows: DataFrame, view: str):
     """A classifier on one view; its score is the log odds."""
     learner = LogisticRegression(
-        featuresCol=view, labelCol="label", maxIter=40,
+        featuresCol=view, labelCol="label", weightCol="weight", maxIter=40,
         # words keep their scale: divided by their deviation, the rarest ones would count most
         standardization=view != "content", regParam=1e-3 if view == "content" else 1e-4,
         rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_probability", predictionCol=f"{view}_label",
@@ -112,13 +114,14 @@ def _known(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", label.alias("label")).where("label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
-    """Fit both views and their combination; None if the labels don't hold both good and bad documents.
+def train(docs: DataFrame, labels: DataFrame) -> tuple[PipelineModel, float] | None:
+    """Fit both views and their combination, and find the least probability to accept; None if good or bad documents lack.
 
     Both classifiers start from the labelled documents.  In each round each of
     them labels the unlabelled pool where it is sure, and the other one learns
     from that too.  A last small model, fitted on labelled documents that the
-    views didn't learn from, calibrates their log odds and combines them.
+    views didn't learn from, calibrates their log odds and combines them.  On the
+    same documents, all but GOOD_LOSS of the good ones must reach the least probability.
     """
     known = _known(labels)
     chosen = _sample(known, LABELLED_ROWS)
@@ -128,7 +131,8 @@ def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     training = docs.join(F.broadcast(chosen.unionByName(pool)), "doc_id")  # at most LABELLED_ROWS + POOL_ROWS
     rows = settled(_features(training).join(F.broadcast(chosen), "doc_id", "left").repartition(4))  # moves the chosen rows only
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    taught, test = rows.where(F.col("label").isNotNull() & ~held_out), rows.where(F.col("label").isNotNull() & held_out)
+    labelled = rows.where("label is not null").withColumn("weight", F.lit(1.0))
+    taught, test = labelled.where(~held_out), labelled.where(held_out)
     if min(taught.select("label").distinct().count(), test.select("label").distinct().count()) < 2:
         return None
 
@@ -136,17 +140,27 @@ def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     unlabelled = rows.where("label is null").drop("label")
     for _ in range(ROUNDS):
         scored = models["metadata"].transform(models["content"].transform(unlabelled))
-        told = {view: scored.select("doc_id", "worded", *VIEWS, _sure(view).alias("label")).where("label is not null") for view in VIEWS}
+        told = {
+            view: scored.select("doc_id", "worded", *VIEWS, _sure(view).alias("label"), F.lit(TOLD_WEIGHT).alias("weight")).where("label is not null")
+            for view in VIEWS
+        }
         models = {
             "content": _fit(taught.unionByName(told["metadata"]), "content"),
             "metadata": _fit(taught.unionByName(told["content"]), "metadata"),
         }
     assembler = VectorAssembler(inputCols=[f"{view}_odds" for view in VIEWS], outputCol="odds")
     views = PipelineModel([models[view] for view in VIEWS])
-    combined = LogisticRegression(featuresCol="odds", labelCol="label", regParam=1e-3, maxIter=40).fit(
-        assembler.transform(views.transform(test).select("label", *map(_odds, VIEWS)))
-    )
-    return PipelineModel([views, assembler, combined])
+    odds = assembler.transform(views.transform(test).select("label", *map(_odds, VIEWS)))
+    combined = LogisticRegression(featuresCol="odds", labelCol="label", regParam=1e-3, maxIter=40).fit(odds)
+    return PipelineModel([views, assembler, combined]), _least_quality(combined.transform(odds))
+
+
+def _least_quality(scored: DataFrame) -> float:
+    """The probability that all but GOOD_LOSS of the good documents reach, moved halfway down to the next bad one."""
+    scored = scored.select("label", vector_to_array("probability")[1].alias("quality"))
+    good = scored.where("label = 1").approxQuantile("quality", [GOOD_LOSS], 0.0)[0]
+    below = scored.where((F.col("label") == 0) & (F.col("quality") < good)).agg(F.max("quality")).first()[0]
+    return (good + (below or 0.0)) / 2
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -161,14 +175,15 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     without any words are accepted, as there is nothing to judge.  Without good
     and bad labels quality is null and everything is accepted.
     """
-    model = train(docs, labels)
-    if model is None:
+    trained = train(docs, labels)
+    if trained is None:
         return docs.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(True).alias("accepted"))
+    model, least = trained
     views, assembler, combined = model.stages
     odds = views.transform(_features(docs)).select("doc_id", "worded", *map(_odds, VIEWS))
     quality = vector_to_array("probability")[1]
     return (
         combined.transform(assembler.transform(odds))
         .select("doc_id", quality.alias("quality"), "worded")
-        .select("doc_id", "quality", ((F.col("quality") >= LEAST_QUALITY) | ~F.col("worded")).alias("accepted"))
+        .select("doc_id", "quality", ((F.col("quality") >= least) | ~F.col("worded")).alias("accepted"))
     )
