@@ -194,6 +194,22 @@ def test_vectors_equal_direct_comparison(spark, monkeypatch):
     assert all(r.kept and r.n_links == 0 for i, r in found.items() if i >= 1000) and len(found) == len(rows)
 
 
+def test_no_two_vectors_are_compared_twice(spark, monkeypatch):
+    """Vectors that point everywhere have partners in nearly every cell, which must not multiply the work."""
+    from pedalflow.llm import embedding_dedup
+
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 20)
+    vectors = np.random.default_rng(3).normal(size=(300, 32))
+    classes = spark.createDataFrame([("a", i, 1, v.tolist()) for i, v in enumerate(vectors)], "label string, vec_id long, copies long, embedding array<double>")
+    centres = vectors[:10] / np.linalg.norm(vectors[:10], axis=1, keepdims=True)
+    met = embedding_dedup._in_blocks(embedding_dedup._in_cells(classes, centres, 0.98)).toPandas()
+    compared = 0
+    for (low, high), pair in met.groupby(["low", "high"]):
+        one, other = (pair["block"] == low).sum(), (pair["block"] == high).sum()
+        compared += one * (one - 1) // 2 if low == high else one * other
+    assert 0 < compared <= 300 * 299 // 2
+
+
 def test_digest_of_kept_words_is_of_plain_text(spark):
     found = without_repeated_passages(spark.createDataFrame([(1, " a\tb\n c ")], "doc_id long, text string"), 20).first()
     assert hashlib.sha256(found.text.encode()).hexdigest() == hashlib.sha256(b"a b c").hexdigest()
