@@ -74,6 +74,7 @@ HISTORY = StructType(
         StructField("success", BooleanType()),
     ]
 )
+HISTORY_COLUMNS = HISTORY.names
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,7 @@ def _fact_parts(fact: DataFrame) -> DataFrame:
 
 
 def _load(draft: Draft, trips: DataFrame, stations: DataFrame) -> None:
-    draft.replace(RAW_TABLES[0], _raw_parts(trips))
+    draft.replace(RAW_TABLES[0], _raw_parts(trips), shuffle=False)
     draft.replace(RAW_TABLES[1], stations)
 
 
@@ -197,7 +198,7 @@ def raw_transfer(sources: dict[str, DataFrame], layout: Layout) -> DataFrame:
     for name, source in sources.items():
         interchange.export_table(source, staged[name])
         loaded = interchange.load_export(spark, staged[name])
-        draft.replace(name, _raw_parts(loaded) if name == RAW_TABLES[0] else loaded)
+        draft.replace(name, _raw_parts(loaded) if name == RAW_TABLES[0] else loaded, shuffle=False)
     draft.publish()
     for folder in staged.values():
         interchange.remove_export(spark, folder)
@@ -233,7 +234,7 @@ def _build_dates(draft: Draft, months: set[str] | None = None) -> None:
 def _build_star(draft: Draft, raw_trips: DataFrame, raw_stations: DataFrame) -> None:
     stg_stations = staging.stage_stations(raw_stations)
     draft.replace("dim_stations", star.dim_stations(stg_stations))
-    draft.replace("fact_trips", _fact_parts(star.build_fact(raw_trips, stg_stations)))
+    draft.replace("fact_trips", _fact_parts(star.build_fact(raw_trips, stg_stations)), shuffle=False)
     _build_dates(draft)
 
 
@@ -331,13 +332,13 @@ def run_suite(table: DataFrame, checks: DataFrame, suite: str) -> DataFrame:
 
 def append_history(results: DataFrame, run_id: str, path: str) -> None:
     """Append one run's results to the history; rewriting a run id replaces that run."""
-    tagged = results.select(F.lit(run_id).alias("run_id"), *HISTORY.names[1:])
+    tagged = results.select(F.lit(run_id).alias("run_id"), *[F.col(f.name).cast(f.dataType) for f in HISTORY.fields[1:]])
     replace_partitions(tagged, path, ["suite", "run_id"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Every stored result.  Run ids are text, also those that look like numbers."""
-    return spark.read.schema(HISTORY).parquet(path).select(*HISTORY.names)
+    return spark.read.schema(HISTORY).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def raw_quality_report(raw_trips: DataFrame, checks: DataFrame, history: str | None, run_id: str) -> DataFrame:
@@ -474,15 +475,29 @@ def _removed_and_added(changes: DataFrame) -> tuple[int, int]:
 
 
 def _compare(draft: Draft, name: str) -> tuple[int, int]:
-    """How many rows a draft took from a table and added to it, read from the parts that it wrote."""
+    """How many rows a draft took from a table and added to it, read from the parts that it wrote.
+
+    Of the trips, only those of changed rentals can differ.
+    """
     parts = draft.changed_parts(name)
     if not parts:
         return 0, 0
+    if name == RAW_TABLES[0]:
+        return _removed_and_added(draft.read("changed_rentals"))
     new = draft.read(name, parts)
     old = draft.store.read(name, draft.before, parts) if name in draft.before.tables else new.limit(0)
+    if name == "fact_trips":
+        changed = draft.read("changed_rentals").select("rental_id").distinct()
+        old, new = (_digests(trips).join(changed, "rental_id", "left_semi") for trips in (old, new))
     return _removed_and_added(_changes(old, new))
 
 
+def _digests(trips: DataFrame) -> DataFrame:
+    """Rental id and a hash of each row; hashing skips nulls, so where they stand is hashed too."""
+    nulls = [F.col(c).isNull() for c in trips.columns]
+    return trips.where(F.col("rental_id").isNotNull()).select("rental_id", F.xxhash64(*trips.columns, *nulls).alias("digest"))
+
+
 def merge_trips(draft: Draft, exports: DataFrame) -> set[str]:
     """Merge the export feed into the stored raw trips, newest export first; returns the start months that it changed.
 
@@ -497,7 +512,8 @@ def merge_trips(draft: Draft, exports: DataFrame) -> set[str]:
         "rental_versions", feed.latest_versions(exports.select(*feed.FEED_COLUMNS)).select(*schemas.RAW_TRIP_COLUMNS)
     )
     known = trips.join(versions.select("rental_id"), "rental_id", "left_semi").select(*trips.columns)
-    changed = draft.replace("changed_rentals", _raw_parts(_changes(known, versions)).select("rental_id", F.col(PART).alias("month")))
+    month = _month(F.to_date(F.timestamp_micros("start_date"))).alias("month")
+    changed = draft.replace("changed_rentals", _changes(known, versions).select("rental_id", month, "times"))
     months = {row[0] for row in changed.select("month").distinct().collect()}  # bounded by the calendar
     _replace_rentals(draft, RAW_TABLES[0], _raw_parts, months)
     return months
@@ -515,7 +531,8 @@ def _replace_rentals(draft: Draft, name: str, parted: Callable[[DataFrame], Data
     current = draft.read("rental_versions").join(changed, "rental_id", "left_semi").select(*schemas.RAW_TRIP_COLUMNS)
     if name == "fact_trips":
         current = star.build_fact(current, staging.stage_stations(draft.read(RAW_TABLES[1])))
-    draft.replace(name, parted(kept).unionByName(parted(current).where(F.col(PART).isin(*months))), months)
+    current = parted(current).where(F.col(PART).isin(*months))
+    draft.replace(name, parted(kept).unionByName(current), months, shuffle=False)
 
 
 def merge_star(draft: Draft, months: set[str]) -> None:

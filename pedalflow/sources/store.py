@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 #: Column that cuts a frame into parts when it is written; it is not stored.
 PART = "_part"
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -122,20 +123,23 @@ class Draft:
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         return self.store.read(name, self.now, parts)
 
-    def replace(self, name: str, df: DataFrame, parts: Iterable[str] | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, parts: Iterable[str] | None = None, shuffle: bool = True) -> DataFrame:
         """Replace a table whole, or only the given ``parts``, and return what was written.
 
         A frame with a column ``_part`` is cut by it.  A given part without rows
-        disappears; rows of other parts than the given ones are an error.
+        disappears; rows of other parts than the given ones are an error.  Large
+        frames are best written without a shuffle: each task then makes a file of
+        its own for every part that it holds rows of.
         """
         folder = f"data/{name}-{uuid4().hex}"
         path = f"{self.store.root}/{folder}"
         if PART in df.columns:
             # Rebalancing makes files of a fair size, also where one part holds most of the rows.
-            df.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(path)
+            dealt = df.hint("rebalance", F.col(PART)) if shuffle else df
+            dealt.write.partitionBy(PART).parquet(path, compression=COMPRESSION)
             written = {f[len(PART) + 1 :]: f"{folder}/{f}" for f in self.store.folders(folder) if f.startswith(f"{PART}=")}
         else:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=COMPRESSION)
             written = {"": folder}
         kept = {}
         if parts is not None:

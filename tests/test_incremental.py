@@ -59,3 +59,9 @@ def test_months_merged_behind_a_closed_gate_are_made_up_for(spark, odd_dir, scra
     refresh.incremental_refresh(spark, exports, inp.checks.limit(0), layout, "open")
     full = build(inp, feed.merge_feed(trips, exports), refresh.Layout(f"{scratch}/full"))
     assert all(rows(store.read(name)) == rows(full.read(name)) for name in refresh.TRIP_TABLES)
+
+
+def test_changes_of_trips_are_told_from_the_changed_rentals_alone(spark):
+    trips = spark.createDataFrame([(1, None, 5), (1, 5, None), (2, 5, 5), (2, 5, 5), (None, 5, 5)], "rental_id long, a long, b long")
+    digests = Counter(tuple(r) for r in refresh._digests(trips).collect())
+    assert sorted((rental, times) for (rental, _), times in digests.items()) == [(1, 1), (1, 1), (2, 2)]
