@@ -54,6 +54,14 @@ def test_untouched_parts_keep_their_files(spark, scratch):
         store.draft().replace("t", spark.createDataFrame([(1, "x")], f"n long, {PART} string"), parts=["y"])
 
 
+def test_large_tables_are_written_where_their_rows_are(spark, scratch):
+    store = Store(spark, scratch)
+    draft = store.draft()
+    rows_of_x = spark.range(100, numPartitions=4).withColumn(PART, F.lit("x"))
+    files = [len(draft.replace("t", rows_of_x, shuffle=shuffle).inputFiles()) for shuffle in (True, False)]
+    assert files == [1, 4] and draft.read("t").count() == 100
+
+
 def test_two_runs_do_not_overwrite_each_other(spark, scratch):
     store = Store(spark, scratch)
     one, other = store.draft(), store.draft()
