@@ -2,9 +2,13 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from pedalflow.operators import feed
 from pedalflow.plans import refresh
 from pedalflow.plans.inputs import Inputs
+from pedalflow.sources import schemas
+from pedalflow.sources.store import Store
 
 
 # A few months are enough, and each month is a file.
@@ -65,3 +69,15 @@ def test_changes_of_trips_are_told_from_the_changed_rentals_alone(spark):
     trips = spark.createDataFrame([(1, None, 5), (1, 5, None), (2, 5, 5), (2, 5, 5), (None, 5, 5)], "rental_id long, a long, b long")
     digests = Counter(tuple(r) for r in refresh._digests(trips).collect())
     assert sorted((rental, times) for (rental, _), times in digests.items()) == [(1, 1), (1, 1), (2, 2)]
+
+
+def test_merged_months_are_written_without_a_shuffle(spark, scratch):
+    trip = lambda rental, bike: (rental, 1_700_000_000_000_000, 1_700_000_600_000_000, 600, bike, 1, "Dock", 2, "Pier")
+    trips = spark.createDataFrame([trip(i, 1) for i in range(40)], schemas.RAW_TRIPS).repartition(4)
+    exports = spark.createDataFrame([trip(7, 2)], schemas.RAW_TRIPS).withColumn("exported_at", F.current_timestamp())
+    draft = Store(spark, scratch).draft()
+    refresh._load(draft, trips, spark.range(1))
+    assert refresh.merge_trips(draft, exports) == {"2023-11"}
+    merged = draft.read("cycle_hire_raw")
+    assert merged.where("bike_id = 2").count() == 1 and merged.count() == 40
+    assert len(merged.inputFiles()) > 1
