@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from pedalflow.operators import feed, marts, quality, staging, star
+from pedalflow.operators.joins import with_keys, without_keys
 from pedalflow.plans.together import together
 from pedalflow.sources import interchange, schemas
 from pedalflow.sources.store import PART, Draft, Store
@@ -488,7 +489,7 @@ def _compare(draft: Draft, name: str) -> tuple[int, int]:
     old = draft.store.read(name, draft.before, parts) if name in draft.before.tables else new.limit(0)
     if name == "fact_trips":
         changed = draft.read("changed_rentals").select("rental_id").distinct()
-        old, new = (_digests(trips).join(changed, "rental_id", "left_semi") for trips in (old, new))
+        old, new = (_digests(with_keys(trips, changed, "rental_id")) for trips in (old, new))
     return _removed_and_added(_changes(old, new))
 
 
@@ -511,7 +512,7 @@ def merge_trips(draft: Draft, exports: DataFrame) -> set[str]:
     versions = draft.replace(
         "rental_versions", feed.latest_versions(exports.select(*feed.FEED_COLUMNS)).select(*schemas.RAW_TRIP_COLUMNS)
     )
-    known = trips.join(versions.select("rental_id"), "rental_id", "left_semi").select(*trips.columns)
+    known = with_keys(trips, versions.select("rental_id"), "rental_id")
     month = _month(F.to_date(F.timestamp_micros("start_date"))).alias("month")
     changed = draft.replace("changed_rentals", _changes(known, versions).select("rental_id", month, "times"))
     months = {row[0] for row in changed.select("month").distinct().collect()}  # bounded by the calendar
@@ -524,10 +525,7 @@ def _replace_rentals(draft: Draft, name: str, parted: Callable[[DataFrame], Data
     if not months:
         return
     changed = draft.read("changed_rentals").select("rental_id").distinct()
-    stored = draft.read(name, months)
-    # Rows without an id can't match, and would all meet in one task of the join.
-    kept = stored.where(F.col("rental_id").isNotNull()).join(changed, "rental_id", "left_anti").select(*stored.columns)
-    kept = kept.unionByName(stored.where(F.col("rental_id").isNull()))
+    kept = without_keys(draft.read(name, months), changed, "rental_id")
     current = draft.read("rental_versions").join(changed, "rental_id", "left_semi").select(*schemas.RAW_TRIP_COLUMNS)
     if name == "fact_trips":
         current = star.build_fact(current, staging.stage_stations(draft.read(RAW_TABLES[1])))
