@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.settle import settled
 
+#: Links that one task works on.  So few take longer to deal out than to work on.
+TASK_LINKS = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
@@ -19,19 +22,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = settled(
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     )
-    before = None
+    tasks = edges.count() // TASK_LINKS + 1  # no step makes more links than there were
+    edges, before = edges.coalesce(tasks), None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        ends = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(F.inline(ends))
         centre = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(centre, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = settled(small.unionByName(low.select("u", F.col("m").alias("v"))).distinct())
+        handed_on = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+        handed = large.join(low, "u").select(handed_on.alias("u"), F.col("m").alias("v")).distinct()
+        edges = settled(handed.coalesce(tasks))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-    roots = edges.select(F.col("v").alias("node")).distinct()
+    roots = edges.select(F.col("v").alias("node")).distinct().coalesce(tasks)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.withColumn("component", F.col("node"))
     )

@@ -23,6 +23,8 @@ MATCHES = 25
 FEW_OUTSIDE = 16
 #: Members that meet in one task when a list is compared in blocks: those outside the largest group, and all.
 BLOCK_OUTSIDE, BLOCK_ALL = 1024, 4096
+#: Asking members of a block that are judged at a time.
+SLICE = 64
 #: Shingles of a document that take part in a block; sets up to this size are compared whole.
 SAMPLED = 512
 
@@ -242,16 +244,23 @@ def _alike(block: pd.DataFrame, percent: int) -> pd.DataFrame:
         return pd.DataFrame({"doc_id": [], "other": []}, dtype=np.int64)
     shared = np.intersect1d(np.concatenate(samples[0]), np.concatenate(samples[1]))
 
-    def holds(side: list[np.ndarray], values: np.ndarray) -> np.ndarray:
-        held = np.zeros((len(side), len(values)), np.float32)
-        for row, sample in zip(held, side):
-            row[np.isin(values, sample)] = 1
+    def places(sample: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(shared, sample)
+        return at[shared[np.minimum(at, len(shared) - 1)] == sample] if len(shared) else at[:0]
+
+    def holds(side: list[np.ndarray], start: int, size: int) -> np.ndarray:
+        held = np.zeros((len(side), size), np.float32)
+        for row, at in zip(held, side):
+            low, high = np.searchsorted(at, (start, start + size))
+            row[at[low:high] - start] = 1
         return held
 
+    placed = [[places(s) for s in side] for side in samples]
     common = np.zeros((len(samples[0]), len(samples[1])), np.float32)
-    for at in range(0, len(shared), 2048):
-        values = shared[at : at + 2048]
-        common += holds(samples[0], values) @ holds(samples[1], values).T
+    for start in range(0, len(shared), 1024):
+        asking, others = (holds(side, start, 1024) for side in placed)
+        for row in range(0, len(common), SLICE):
+            common[row : row + SLICE] += asking[row : row + SLICE] @ others.T
 
     ends = [
         np.array([np.iinfo(np.uint32).max if whole else sample[-1] for whole, sample in zip(side["whole"], sampled)], np.uint32)
@@ -263,9 +272,14 @@ def _alike(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     for column, s, end in zip(union.T, samples[1], ends[1]):
         column += np.searchsorted(s, np.minimum(end, ends[0]), "right")
     np.maximum(union, 1, out=union)
-    share = percent / 100
-    sampled = ~(sides[0]["whole"].to_numpy()[:, None] & sides[1]["whole"].to_numpy()[None, :])
-    slack = 2 / union + 5 * np.sqrt(share * (1 - share) / union) * sampled  # 2: hashes that agree in their upper halves
-    apart = sides[0]["grouped"].to_numpy()[:, None] != sides[1]["grouped"].to_numpy()[None, :]
-    row, column = np.nonzero(apart & (common / union >= share - slack))
+    share, found = percent / 100, []
+    whole, grouped = ([side[name].to_numpy() for side in sides] for name in ("whole", "grouped"))
+    for at in range(0, len(union), SLICE):  # so that the memory in use is that of the two tables above
+        part = slice(at, at + SLICE)
+        sampled = ~(whole[0][part, None] & whole[1])
+        slack = 2 / union[part] + 5 * np.sqrt(share * (1 - share) / union[part]) * sampled  # 2: hashes that agree in their upper halves
+        apart = grouped[0][part, None] != grouped[1]
+        row, column = np.nonzero(apart & (common[part] / union[part] >= share - slack))
+        found.append((row + at, column))
+    row, column = map(np.concatenate, zip(*found))
     return pd.DataFrame({"doc_id": sides[0]["doc_id"].to_numpy()[row], "other": sides[1]["doc_id"].to_numpy()[column]})

@@ -20,9 +20,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the shared folder, so a lost executor costs no recomputation."""
     ensure_checkpoint_dir(df.sparkSession)
+    free_finished_steps(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def free_finished_steps(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of earlier steps, which it does only after its driver collected garbage.
+
+    A driver with memory to spare may not do so for many steps, and the executors' disks fill up meanwhile.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Like :func:`settled`, for wide or long frames: kept as compressed Parquet, of which later steps read only what they use."""
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/stored-{uuid4().hex}"
