@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pedalflow.llm.fm_index import PassageIndex
-from pedalflow.llm.settle import settled
+from pedalflow.llm.settle import free_finished_steps, settled
 from pedalflow.llm.words import run_hashes, word_hashes
 
 #: Words of the short runs that mark where equal passages can lie.
@@ -126,14 +126,21 @@ def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
     by_document = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
     segments = settled(_segments(texts.join(by_document, "doc_id"), window))
 
-    placed = _later(segments.drop("words", "anchor"))
-    equal = placed.where("earlier").select("doc_id", "begin", "end")
-    distinct = segments.join(placed.where("not earlier").select("doc_id", "begin"), ["doc_id", "begin"], "left_semi")
-    surroundings = distinct.groupBy("anchor").agg(F.count("*").alias("surroundings")).where("surroundings > 1")
-    open_segments = settled(distinct.join(surroundings, "anchor"))
+    equal = _later(segments.drop("words", "anchor")).where("earlier").select("doc_id", "begin", "end")
+    first = F.min(F.struct("doc_id", "begin", "end")).alias("first")
+    by_content = segments.groupBy("content")
+    surroundings = (
+        by_content.agg(F.any_value("anchor").alias("anchor"))
+        .groupBy("anchor")
+        .agg(F.count("*").alias("surroundings"))
+        .where("surroundings > 1")
+    )
+    distinct = by_content.agg(first, F.any_value("anchor").alias("anchor"), F.any_value("words").alias("words"))
+    open_segments = settled(distinct.join(surroundings, "anchor").select("first.*", "anchor", "words", "surroundings"))
     crowded = F.col("surroundings") > CROWDED
 
     total = open_segments.agg(F.sum(F.col("end") - F.col("begin"))).first()[0] or 0
+    free_finished_steps(texts.sparkSession)
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // INDEX_WORDS + 1)).alias("shard")
     indexed = (
         open_segments.where(~crowded)
