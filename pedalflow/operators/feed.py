@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.rounding import round_ratio
 from pedalflow.operators import marts
-from pedalflow.operators.joins import broadcast_bounded
+from pedalflow.operators.joins import broadcast_bounded, without_keys
 from pedalflow.sources.schemas import RAW_TRIP_COLUMNS
 
 FEED_COLUMNS = ["exported_at", *RAW_TRIP_COLUMNS]
@@ -44,10 +44,8 @@ def merge_feed(raw_trips: DataFrame, feed: DataFrame) -> DataFrame:
     and bypass the join, so they never pile up in one shuffle partition.
     """
     latest = latest_versions(feed.select(*FEED_COLUMNS)).select(*RAW_TRIP_COLUMNS)
-    keys = latest.select("rental_id")
-    keyed = raw_trips.where(F.col("rental_id").isNotNull()).join(keys, "rental_id", "left_anti")
-    unkeyed = raw_trips.where(F.col("rental_id").isNull())
-    return keyed.select(*RAW_TRIP_COLUMNS).unionByName(unkeyed.select(*RAW_TRIP_COLUMNS)).unionByName(latest)
+    keys = feed.select("rental_id").where(F.col("rental_id").isNotNull())
+    return without_keys(raw_trips.select(*RAW_TRIP_COLUMNS), keys, "rental_id").unionByName(latest)
 
 
 def feed_corrections(raw_trips: DataFrame, feed: DataFrame) -> DataFrame:
