@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of the frames that :func:`stored` wrote in this run and that are still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder of ``spark.checkpoint.dir``; a fresh local one only where none is set."""
@@ -36,4 +40,16 @@ def stored(df: DataFrame) -> DataFrame:
     """Like :func:`settled`, for wide or long frames: kept as compressed Parquet, of which later steps read only what they use."""
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/stored-{uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    frame = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[frame] = path
+    return frame
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files of frames that :func:`stored` returned, once no later step reads them; others are left alone."""
+    for frame in frames:
+        if path := _folders.pop(frame, None):
+            context = frame.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+            free_finished_steps(frame.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pedalflow.llm.fm_index import PassageIndex
-from pedalflow.llm.settle import free_finished_steps, settled
+from pedalflow.llm.settle import discard, stored
 from pedalflow.llm.words import run_hashes, word_hashes
 
 #: Words of the short runs that mark where equal passages can lie.
@@ -52,7 +52,7 @@ def _outlines(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _segments(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches whose windows share one of the document's repeated anchors, with the hashes of their words."""
+    """The stretches whose windows share one of the document's repeated anchors, with a digest of their words."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -64,16 +64,34 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
                 lasts = np.append(firsts[1:], len(places)) - 1 + window
                 anchors = runs[places[firsts]].view(np.int64)
                 for i in np.flatnonzero(np.isin(anchors, repeated)):
-                    words = hashed[firsts[i] : lasts[i]].tobytes()
-                    rows.append((doc_id, firsts[i], lasts[i], anchors[i], xxh3_128_digest(words), words))
-            yield pd.DataFrame(rows, columns=["doc_id", "begin", "end", "anchor", "content", "words"])
+                    content = xxh3_128_digest(hashed[firsts[i] : lasts[i]].tobytes())
+                    rows.append((doc_id, firsts[i], lasts[i], anchors[i], content))
+            yield pd.DataFrame(rows, columns=["doc_id", "begin", "end", "anchor", "content"])
 
-    return texts.mapInPandas(cut, f"{STRETCHES}, anchor long, content binary, words binary")
+    return texts.mapInPandas(cut, f"{STRETCHES}, anchor long, content binary")
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    """The segments listed beside each text, one a row, with the hashes of their words."""
+    listed = ["begin", "end", "anchor", "surroundings", "content"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, *segments in zip(batch["doc_id"], batch["text"], *(batch[name] for name in listed)):
+                hashed = word_hashes(text)
+                for begin, end, anchor, surroundings, content in zip(*segments):
+                    words = hashed[begin:end].tobytes()
+                    if xxh3_128_digest(words) == content:  # else it belongs to another text of the same doc_id
+                        rows.append((doc_id, begin, end, anchor, surroundings, content, words))
+            yield pd.DataFrame(rows, columns=["doc_id", *listed, "words"])
+
+    return texts.mapInPandas(cut, f"{STRETCHES}, anchor long, surroundings long, content binary, words binary")
 
 
 def _repeated_in_index(shard: pd.DataFrame, window: int) -> pd.DataFrame:
     """The stretches of one shard's segments whose windows the shard holds at an earlier place."""
-    shard = shard.sort_values(["doc_id", "begin"], ignore_index=True)
+    shard = shard.drop_duplicates("content").sort_values(["doc_id", "begin"], ignore_index=True)
     lengths = (shard["end"] - shard["begin"]).to_numpy()
     codes = np.unique(np.frombuffer(b"".join(shard["words"]), np.uint64), return_inverse=True)[1] + 1
     starts = np.cumsum(lengths + 1) - lengths - 1
@@ -90,7 +108,10 @@ def _repeated_in_index(shard: pd.DataFrame, window: int) -> pd.DataFrame:
     places = starts[:, None] + np.arange(width) - (width - lengths)[:, None]
     row, column = np.nonzero((first >= 0) & (first < places))
     begin = shard["begin"].to_numpy()[row] + column - (width - lengths)[row]
-    return pd.DataFrame({"doc_id": shard["doc_id"].to_numpy()[row], "begin": begin, "end": begin + window})
+    joined = (np.diff(row, prepend=-1) == 0) & (np.diff(begin, prepend=-1) == 1)  # neighbouring windows make one stretch
+    firsts = np.flatnonzero(~joined)
+    lasts = np.append(firsts[1:], len(row))[: len(firsts)] - 1
+    return pd.DataFrame({"doc_id": shard["doc_id"].to_numpy()[row[firsts]], "begin": begin[firsts], "end": begin[lasts] + window})
 
 
 def _windows(segments: DataFrame, window: int) -> DataFrame:
@@ -113,34 +134,54 @@ def _later(stretches: DataFrame) -> DataFrame:
     return stretches.join(first, "content").withColumn("earlier", F.col("first") < place)
 
 
-def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """(doc_id, begin, end): word ranges of windows whose words also start earlier in the corpus."""
-    outlines = settled(_outlines(texts, window))
-    copies = _later(
-        outlines.where("content is not null").select("doc_id", F.lit(0).alias("begin"), "content").distinct()
-    )
-    whole = copies.where("earlier").select("doc_id", F.lit(0).alias("begin"), F.lit(2**62).alias("end"))
+def _by_document(stretches: DataFrame, *columns: str) -> DataFrame:
+    """One row per document, with a list of each column."""
+    return stretches.groupBy("doc_id").agg(*(F.collect_list(name).alias(name) for name in columns))
+
+
+def _copies_and_anchors(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Whether each document's text is a copy of an earlier one; and the repeated anchors of those that aren't copies."""
+    outlines = stored(_outlines(texts, window))
+    contents = outlines.where("content is not null").select("doc_id", F.lit(0).alias("begin"), "content").distinct()
+    copies = stored(_later(contents).select("doc_id", "earlier"))
     originals = outlines.join(copies.where("not earlier").select("doc_id"), "doc_id", "left_semi")
     anchors = originals.select("doc_id", F.explode("anchors").alias("anchor"))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    by_document = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
-    segments = settled(_segments(texts.join(by_document, "doc_id"), window))
-
-    equal = _later(segments.drop("words", "anchor")).where("earlier").select("doc_id", "begin", "end")
-    first = F.min(F.struct("doc_id", "begin", "end")).alias("first")
-    by_content = segments.groupBy("content")
-    surroundings = (
-        by_content.agg(F.any_value("anchor").alias("anchor"))
-        .groupBy("anchor")
-        .agg(F.count("*").alias("surroundings"))
-        .where("surroundings > 1")
-    )
-    distinct = by_content.agg(first, F.any_value("anchor").alias("anchor"), F.any_value("words").alias("words"))
-    open_segments = settled(distinct.join(surroundings, "anchor").select("first.*", "anchor", "words", "surroundings"))
-    crowded = F.col("surroundings") > CROWDED
+    by_document = stored(anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated")))
+    discard(outlines)
+    return copies, by_document
+
+
+def _equal_and_differing(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """By document: segments that occur whole at an earlier place; and first ones whose anchor has other surroundings too."""
+    place = F.struct("doc_id", "begin", "end")
+    firsts = stored(segments.groupBy("content").agg(F.min(place).alias("first"), F.any_value("anchor").alias("anchor")))
+    equal = segments.drop("anchor").join(firsts.drop("anchor"), "content").where(F.col("first") < place)
+    equal = stored(_by_document(equal, "begin", "end"))
+    surroundings = firsts.groupBy("anchor").agg(F.count("*").alias("surroundings")).where("surroundings > 1")
+    differing = firsts.join(surroundings, "anchor").select("first.*", "anchor", "surroundings", "content")
+    differing = stored(_by_document(differing, "begin", "end", "anchor", "surroundings", "content"))
+    discard(firsts)
+    return equal, differing
+
+
+def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """One row per document with lists ``begin`` and ``end``: word ranges of windows whose words also start earlier in the corpus.
+
+    Words take several times the space of their texts once they are cut into
+    segments, so segments are compared by digest, and only those still open
+    then get their words.  What a step stored is deleted after its last use.
+    """
+    copies, anchors = _copies_and_anchors(texts, window)
+    segments = stored(_segments(texts.join(anchors, "doc_id"), window))
+    discard(anchors)
+    equal, differing = _equal_and_differing(segments)
+    discard(segments)
+    open_segments = stored(_with_words(texts.join(differing, "doc_id")))
+    discard(differing)
 
+    crowded = F.col("surroundings") > CROWDED
     total = open_segments.agg(F.sum(F.col("end") - F.col("begin"))).first()[0] or 0
-    free_finished_steps(texts.sparkSession)
     shard = F.pmod(F.xxhash64("anchor"), F.lit(total // INDEX_WORDS + 1)).alias("shard")
     indexed = (
         open_segments.where(~crowded)
@@ -148,7 +189,11 @@ def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
         .applyInPandas(lambda rows: _repeated_in_index(rows, window), STRETCHES)
     )
     counted = _later(_windows(open_segments.where(crowded), window)).where("earlier").select("doc_id", "begin", "end")
-    return whole.unionByName(equal).unionByName(indexed).unionByName(counted)
+    whole = copies.where("earlier").select("doc_id", F.lit(0).alias("begin"), F.lit(2**62).alias("end"))
+    listed = equal.select("doc_id", F.inline(F.arrays_zip("begin", "end")))
+    found = stored(_by_document(whole.unionByName(listed).unionByName(indexed).unionByName(counted), "begin", "end"))
+    discard(copies, equal, open_segments)
+    return found
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -173,15 +218,12 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     with the same text count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    stretches = repeated_stretches(texts.where("doc_id is not null"), window)
-    by_document = stretches.groupBy("doc_id").agg(
-        F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")
-    )
+    by_document = repeated_stretches(texts.where("doc_id is not null"), window)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, begins, ends in zip(batch["doc_id"], batch["text"], batch["begins"], batch["ends"]):
+            for doc_id, text, begins, ends in zip(batch["doc_id"], batch["text"], batch["begin"], batch["end"]):
                 words = (text or b"").split()
                 kept = words
                 if begins is not None:

@@ -1,7 +1,9 @@
 """Near duplicates, repeated passages, lines and vectors against direct comparison on small rows."""
 
 import hashlib
+import os
 import random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pedalflow.llm.components import connected_components
 from pedalflow.llm.embedding_dedup import near_duplicate_vectors
 from pedalflow.llm.line_dedup import without_repeated_lines
 from pedalflow.llm.near_dedup import near_duplicates
+from pedalflow.llm.settle import ensure_checkpoint_dir
 from pedalflow.llm.substring_dedup import without_repeated_passages
 
 DOCS = "doc_id long, text string, kept string, component string"
@@ -109,6 +112,20 @@ def test_repeated_passages_without_rows_or_ids(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string"), 20).count() == 0
 
 
+def test_repeated_passages_leave_less_on_disk_than_their_texts(spark):
+    shared = prose(6, 400)
+    rows = [(i, " ".join([*prose(100 + i, 20), f"end{i}", *shared])) for i in range(300)]
+    folder = urlparse(ensure_checkpoint_dir(spark)).path
+
+    def size() -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = size()
+    found = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 20).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(i, 400 if i else 0) for i in range(300)]
+    assert size() - before < sum(len(text) for _, text in rows)
+
+
 def lines_left(spark, texts: dict[int, str]) -> dict[int, str]:
     return {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
 

@@ -1,9 +1,11 @@
+import os
 import time
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from pedalflow.llm.components import connected_components
-from pedalflow.llm.settle import settled
+from pedalflow.llm.settle import discard, settled, stored
 
 
 def _shuffle_files(spark):
@@ -24,6 +26,15 @@ def test_shuffle_files_of_finished_steps_are_deleted(spark):
     assert not made & _shuffle_files(spark)
 
 
+def test_only_stored_frames_are_deleted(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/given")
+    given, frame, other = spark.read.parquet(f"{scratch}/given"), stored(spark.range(5)), stored(spark.range(7))
+    (folder,) = {os.path.dirname(urlparse(name).path) for name in frame.inputFiles()}
+    discard(given, frame)
+    assert not os.path.exists(folder)
+    assert (given.count(), other.count()) == (3, 7)
+
+
 def test_few_links_are_not_dealt_out_to_many_tasks(spark):
     name = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(name, "false")
