@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.settle import settled
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII characters that part words; letters, digits and all characters beyond ASCII belong to words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -64,7 +66,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
 
     start = F.col("position") - F.col("offset")
     inside = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    hits = (
+    hits = settled(  # read twice below
         docs.select("doc_id", lower_words_of(F.col("text")).alias("words"))
         .select("doc_id", "words", F.posexplode("words").alias("position", "word"))
         .join(bounded(by_rarity), "word")

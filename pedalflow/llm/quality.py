@@ -20,6 +20,8 @@ from pedalflow.llm.settle import settled
 #: Labelled documents, and unlabelled ones for the exchange, that training uses at most.
 LABELLED_ROWS, POOL_ROWS = 8_000, 8_000
 ROUNDS = 3
+#: Partitions of the training rows.  With more, each of a classifier's hundreds of sums over them would take further stages.
+TRAINING_PARTS = 4
 #: A classifier passes on a label when it is at least this sure.
 SURE = 0.98
 #: What a passed-on label counts beside a given one: a view can't tell what only the other one sees, such as insults.
@@ -86,7 +88,7 @@ def _fit(rows: DataFrame, view: str):
         standardization=view != "content", regParam=1e-3 if view == "content" else 1e-4,
         rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_probability", predictionCol=f"{view}_label",
     )
-    return learner.fit(rows)
+    return learner.fit(rows.coalesce(TRAINING_PARTS))
 
 
 def _sure(view: str) -> Column:
@@ -129,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[PipelineModel, float] | N
         "label", F.lit(None).cast("double")
     )
     training = docs.join(F.broadcast(chosen.unionByName(pool)), "doc_id")  # at most LABELLED_ROWS + POOL_ROWS
-    rows = settled(_features(training).join(F.broadcast(chosen), "doc_id", "left").repartition(4))  # moves the chosen rows only
+    rows = settled(_features(training).join(F.broadcast(chosen), "doc_id", "left").repartition(TRAINING_PARTS))  # moves the chosen rows only
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     labelled = rows.where("label is not null").withColumn("weight", F.lit(1.0))
     taught, test = labelled.where(~held_out), labelled.where(held_out)

@@ -131,6 +131,15 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def _has_blank_tokens(spark: SparkSession, definition: str) -> bool:
+    """Whether white space has tokens; asked in a task, as a vocabulary would stay in the memory of Spark's driver."""
+
+    def count(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: len(_tokenizer(definition).encode(text, add_special_tokens=False).ids))
+
+    return spark.range(0, 1, 1, 1).select(F.pandas_udf(count, "long")(F.lit(" \n"))).first()[0] > 0
+
+
 def encode_texts(docs: DataFrame, definition: str, piece: int = PIECE) -> DataFrame:
     """Add ``token_ids``, the tokens of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -144,7 +153,7 @@ def encode_texts(docs: DataFrame, definition: str, piece: int = PIECE) -> DataFr
     encodes the parts in parallel, and the halves of words are joined pairwise.
     """
 
-    if _tokenizer(definition).encode(" \n", add_special_tokens=False).ids:
+    if _has_blank_tokens(docs.sparkSession, definition):
         raise ValueError("the tokenizer has tokens for white space, so texts can't be cut there")
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from pedalflow.llm import components
 from pedalflow.llm.components import connected_components
 from pedalflow.llm.settle import discard, settled, stored
 
@@ -44,3 +45,11 @@ def test_few_links_are_not_dealt_out_to_many_tasks(spark):
         assert found.rdd.getNumPartitions() == 2
     finally:
         spark.conf.unset(name)
+
+
+def test_links_that_are_stars_need_no_step(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "settled", lambda df: steps.append(df) or settled(df))
+    found = connected_components(spark.createDataFrame([(1, 2), (3, 1), (5, 9), (9, 5)], "a long, b long"))
+    assert {tuple(row) for row in found.collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (9, 5)}
+    assert len(steps) == 1

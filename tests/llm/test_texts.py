@@ -7,13 +7,14 @@ import re
 
 import numpy as np
 import pytest
-from pedalflow.llm import token_coding
+from pedalflow.llm import quality, token_coding
 from pedalflow.llm.decontaminate import benchmark_hits, without_leaks
 from pedalflow.llm.personal_data import find_spans, personal_data
 from pedalflow.llm.quality import score_quality
 from pedalflow.llm.secrets import candidates, find_secrets
 from pedalflow.llm.token_coding import decode_tokens, encode_texts, load_definition
 from pedalflow.llm.web_archives import read_archives, salvage, write_archives
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -112,6 +113,22 @@ def test_every_string_of_a_word_is_a_candidate(spark):
     assert found == {(0, "token", key), (1, "key", key), (2, "password", "hunter22"), (3, "", "hunter22")}
 
 
+def test_classifiers_sum_up_many_partitions_in_two_stages(spark):
+    rows = spark.range(0, 400, 1, 16).select(
+        (F.col("id") % 2).cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
+        array_to_vector(F.array(F.rand(1), F.col("id") % 3)).alias("metadata"),
+    )
+    spark.sparkContext.setJobGroup("fit", "fit")
+    try:
+        quality._fit(rows, "metadata")
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("fit")]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs and all(len(job.stageIds) <= 2 for job in jobs)
+
+
 def test_quality_on_held_out_documents(spark):
     source = random.Random(5)
     good = lambda: " ".join("".join(source.choices("abcdeilnorst", k=source.randint(2, 8))) for _ in range(60))
@@ -171,6 +188,13 @@ def test_tokens_of_odd_rows(spark, tokenizer_path):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_leaves_no_vocabulary_in_the_calling_process(spark, tokenizer_path):
+    token_coding._tokenizer.cache_clear()
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    assert len(encode_texts(docs, load_definition(spark, tokenizer_path)).first().token_ids) == 8
+    assert token_coding._tokenizer.cache_info().currsize == 0
+
+
 def test_archives_give_back_all_pages(spark, scratch):
     pages = [(1, "http://a/ b\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n" * 9)]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a")
